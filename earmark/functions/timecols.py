@@ -1,5 +1,7 @@
 """Time dimensions and the session-gap rules."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,22 @@ def time_dimensions(df: DataFrame, ts: str = "played_at") -> DataFrame:
             "play_day_of_week": F.dayofweek(t) - F.lit(1),
         }
     )
+
+
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A timestamp literal for an instant; naive datetimes and text without an offset are UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
+def as_utc(value: dt.datetime | str) -> dt.datetime:
+    """An aware UTC datetime from a datetime or ISO text (naive means UTC)."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)

@@ -10,10 +10,13 @@ return a scan of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from earmark.operators import audit as U
 from earmark.operators import enrich as E
 from earmark.operators import marts as M
+from earmark.operators import quality as Q
+from earmark.operators import reports as R
+from earmark.operators import requests as Rq
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.session import use_utc, warehouse_root
@@ -121,4 +124,206 @@ def sessions_elapsed_rule(spark: SparkSession, root: str) -> DataFrame:
     return S.fct_listening_sessions(enriched(spark, root), rule="elapsed")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "annotations")]
+
+
+# Reports
+
+PERIOD_END = "2024-04-01T00:00:00Z"
+CURSOR_AFTER_MS = 1711238400000
+CURSOR_BEFORE_MS = 1711843200000
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    return M.fct_daily_listening(enriched(spark, root))
+
+
+def _sessions(spark: SparkSession, root: str) -> DataFrame:
+    return S.fct_listening_sessions(enriched(spark, root))
+
+
+def listening_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's latest 90 days with plays, from the daily mart."""
+    _start(spark)
+    return R.listening_timeline(_daily(spark, root))
+
+
+def timeline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily minutes, tracks and artists over each listener's timeline."""
+    _start(spark)
+    return R.timeline_kpis(R.listening_timeline(_daily(spark, root)))
+
+
+def top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's 20 most played artists."""
+    _start(spark)
+    return R.top_artists(M.dim_artists(enriched(spark, root)))
+
+
+def artist_audio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Audio profile of each listener's top-20 artists."""
+    _start(spark)
+    return R.artist_audio_profile(M.dim_artists(enriched(spark, root)))
+
+
+def top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's 20 most played tracks."""
+    _start(spark)
+    return R.top_tracks(M.dim_tracks(enriched(spark, root)))
+
+
+def track_mood_map(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 500 of each listener's tracks with known energy."""
+    _start(spark)
+    return R.track_mood_map(M.dim_tracks(enriched(spark, root)))
+
+
+def recent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's 20 latest sessions."""
+    _start(spark)
+    return R.recent_sessions(_sessions(spark, root))
+
+
+def library_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals per listener."""
+    _start(spark)
+    e = enriched(spark, root)
+    return R.library_totals(e, S.fct_listening_sessions(e))
+
+
+def top_artists_in_period(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's 10 most played artists in the 28 days before April 2024."""
+    _start(spark)
+    return R.top_in_period(G.stage_plays(tables.play_log(spark, root)), "artist", PERIOD_END, 28, 10)
+
+
+def top_tracks_in_period(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's 10 most played tracks in the 28 days before April 2024."""
+    _start(spark)
+    return R.top_in_period(G.stage_plays(tables.play_log(spark, root)), "track", PERIOD_END, 28, 10)
+
+
+def mood_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each listener's plays per mood."""
+    _start(spark)
+    return R.mood_share(enriched(spark, root))
+
+
+def audio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's play-weighted audio profile."""
+    _start(spark)
+    return R.audio_profile(enriched(spark, root))
+
+
+def mood_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, means and dominant mood per listener, weekday and hour."""
+    _start(spark)
+    return R.mood_by_time(enriched(spark, root))
+
+
+def recent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's newest 500 plays between two cursors (24 to 31 March 2024)."""
+    _start(spark)
+    return R.recent_plays(G.stage_plays(tables.play_log(spark, root)), CURSOR_AFTER_MS, CURSOR_BEFORE_MS, 500)
+
+
+def monthly_listening_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, minutes and distinct tracks by listener and month, with totals."""
+    _start(spark)
+    return R.monthly_listening_rollup(G.stage_plays(tables.play_log(spark, root)))
+
+
+def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per play count."""
+    _start(spark)
+    return R.session_length_histogram(_sessions(spark, root))
+
+
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's longest run of consecutive listening days."""
+    _start(spark)
+    return R.listening_streaks(G.stage_plays(tables.play_log(spark, root)))
+
+
+def artist_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Artists played for the first time, per listener and week."""
+    _start(spark)
+    return R.artist_discovery(G.stage_plays(tables.play_log(spark, root)))
+
+
+# Quality and audits
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The seven data checks with failure counts, written to ``marts/quality_report``."""
+    _start(spark)
+    plays, features = staged(spark, root)
+    return replace_table(Q.quality_report(plays, features), mart_path(spark, "quality_report"))
+
+
+def quality_failing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The staged rows failing each data check."""
+    _start(spark)
+    plays, features = staged(spark, root)
+    return Q.quality_failing_rows(plays, features)
+
+
+def tracks_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Played tracks that still have no audio features."""
+    _start(spark)
+    plays, features = staged(spark, root)
+    return Rq.tracks_missing_features(plays, features)
+
+
+def feature_request_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks missing features, chunked into requests of at most 100 ids."""
+    _start(spark)
+    plays, features = staged(spark, root)
+    return Rq.feature_request_batches(Rq.tracks_missing_features(plays, features))
+
+
+def unique_track_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct track ids across all raw play records."""
+    _start(spark)
+    return U.unique_track_ids(tables.play_log(spark, root))
+
+
+def unique_artist_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ids of all credited artists across all raw play records."""
+    _start(spark)
+    return U.unique_artist_ids(tables.play_log(spark, root))
+
+
+def raw_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per load batch of the raw play and feature logs."""
+    _start(spark)
+    return U.raw_load_counts(tables.play_log(spark, root), tables.feature_log(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw play rows by days between play and load."""
+    _start(spark)
+    return U.late_arrivals(tables.play_log(spark, root))
+
+
+def load_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per play load batch: rows, repeated rows and first-seen plays."""
+    _start(spark)
+    return U.load_overlap(tables.play_log(spark, root))
+
+
+def feature_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Audio-feature values that changed between loads of a track."""
+    _start(spark)
+    return U.feature_changes(tables.feature_log(spark, root))
+
+
+def artist_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Artist ids that appear under more than one name."""
+    _start(spark)
+    return U.artist_name_conflicts(G.stage_plays(tables.play_log(spark, root)))
+
+
+def track_metadata_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Track ids whose metadata differs between plays."""
+    _start(spark)
+    return U.track_metadata_conflicts(G.stage_plays(tables.play_log(spark, root)))

@@ -8,7 +8,7 @@ artist_rank AS (
     row_number() OVER (PARTITION BY listener_id, play_date ORDER BY count(*) DESC, artist_name) AS rk
   FROM enriched WHERE artist_name IS NOT NULL GROUP BY listener_id, play_date, artist_name
 ),
-daily AS (
+daily_totals AS (
   SELECT listener_id, play_date,
     count(*) AS tracks_played,
     count(DISTINCT track_id) AS unique_tracks,
@@ -19,8 +19,11 @@ daily AS (
     avg(danceability) AS avg_danceability,
     avg(tempo) AS avg_tempo
   FROM enriched GROUP BY listener_id, play_date
+),
+daily AS (
+  SELECT d.*, m.mood AS dominant_mood, a.artist_name AS top_artist
+  FROM daily_totals d
+  JOIN mood_rank m ON m.listener_id = d.listener_id AND m.play_date = d.play_date AND m.rk = 1
+  LEFT JOIN artist_rank a ON a.listener_id = d.listener_id AND a.play_date = d.play_date AND a.rk = 1
 )
-SELECT d.*, m.mood AS dominant_mood, a.artist_name AS top_artist
-FROM daily d
-JOIN mood_rank m ON m.listener_id = d.listener_id AND m.play_date = d.play_date AND m.rk = 1
-LEFT JOIN artist_rank a ON a.listener_id = d.listener_id AND a.play_date = d.play_date AND a.rk = 1
+SELECT * FROM daily

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 from collections import Counter
@@ -22,14 +23,19 @@ TABLES = [
 ]
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def _connect(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(root).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _is_missing(v) -> bool:
@@ -49,6 +55,8 @@ def _norm(v, digits: int):
         return ("ts", pd.Timestamp(v).value)
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         return round(v, digits) + 0.0
     if isinstance(v, pd.Timestamp):
@@ -71,20 +79,17 @@ def _norm(v, digits: int):
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str], digits: int = 9) -> Counter:
-    out = Counter()
-    for rec in df[columns].itertuples(index=False, name=None):
-        out[tuple(_norm(x, digits) for x in rec)] += 1
-    return out
+def rows(records, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in rec) for rec in records)
 
 
 def assert_same(spark_df, root: str, sql: str, digits: int = 9) -> None:
     """Spark rows equal DuckDB rows (same columns, floats rounded)."""
-    left = spark_df.toPandas()
-    right = duckdb_frame(root, sql)
-    cols = list(left.columns)
-    assert cols == list(right.columns), (cols, list(right.columns))
-    a, b = rows(left, cols, digits), rows(right, cols, digits)
+    cols = spark_df.columns
+    left = [tuple(r) for r in spark_df.collect()]
+    right_cols, right = duckdb_rows(root, sql)
+    assert cols == right_cols, (cols, right_cols)
+    a, b = rows(left, digits), rows(right, digits)
     if a != b:
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
