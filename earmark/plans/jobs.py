@@ -10,16 +10,26 @@ return a scan of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earmark import schemas
+from earmark.functions.timecols import utc_instant
 
 from earmark.operators import audit as U
 from earmark.operators import enrich as E
+from earmark.operators import history as H
 from earmark.operators import marts as M
+from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
 from earmark.operators import reports as R
 from earmark.operators import requests as Rq
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
-from earmark.session import use_utc, warehouse_root
+from earmark.plans import daily as D
+from earmark.session import fresh_dir, use_utc, warehouse_root
+from earmark.sources import loads as L
+from earmark.sources import pages as P
+from earmark.sources import raw as Raw
 from earmark.sources import tables
 from earmark.sources.store import replace_table
 
@@ -327,3 +337,147 @@ def track_metadata_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Track ids whose metadata differs between plays."""
     _start(spark)
     return U.track_metadata_conflicts(G.stage_plays(tables.play_log(spark, root)))
+
+
+# Landed pages: flattening and loading into the raw logs
+
+RUN_TIME = "2024-04-01T08:00:00Z"
+RUN_EXTRACTED_AT = "2024-04-01T08:00:00+00:00"
+
+
+def raw_log_path(spark: SparkSession, table: str) -> str:
+    return f"{warehouse_root(spark)}/raw/{table}"
+
+
+def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Recently-played pages as flat play rows, one per item."""
+    _start(spark)
+    return P.play_records(tables.play_pages(spark, root))
+
+
+def flatten_audio_features(spark: SparkSession, root: str) -> DataFrame:
+    """Audio-feature responses as typed rows, one per non-NULL entry."""
+    _start(spark)
+    return P.feature_records(tables.feature_pages(spark, root))
+
+
+def flatten_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist list pages as typed playlist rows."""
+    _start(spark)
+    return P.playlist_records(tables.playlist_pages(spark, root))
+
+
+def flatten_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist content pages as typed entry rows with positions."""
+    _start(spark)
+    return P.playlist_track_records(tables.playlist_track_pages(spark, root))
+
+
+def _ingest(spark: SparkSession, raw: DataFrame, table: str, schema) -> DataFrame:
+    path = raw_log_path(spark, table)
+    Raw.append_raw(raw, path)
+    batch = raw.select("batch_id").first()
+    log = Raw.read_raw(spark, path, schema)
+    return log.where(F.col("batch_id") == batch[0]) if batch else log.limit(0)
+
+
+def ingest_play_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed recently-played pages to the raw play log; return the appended rows."""
+    _start(spark)
+    raw = L.play_pages_to_raw(tables.play_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
+    return _ingest(spark, raw, "plays", schemas.RAW_PLAYS)
+
+
+def ingest_feature_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed audio-feature responses to the raw feature log; return the appended rows."""
+    _start(spark)
+    raw = L.feature_pages_to_raw(tables.feature_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
+    return _ingest(spark, raw, "features", schemas.RAW_LOG)
+
+
+def ingest_playlist_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed playlist pages to the raw playlist log; return the appended rows."""
+    _start(spark)
+    raw = L.playlist_pages_to_raw(tables.playlist_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
+    return _ingest(spark, raw, "playlists", schemas.RAW_PLAYS)
+
+
+def ingest_playlist_track_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed playlist content pages to the raw playlist-track log; return the appended rows."""
+    _start(spark)
+    raw = L.playlist_track_pages_to_raw(tables.playlist_track_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
+    return _ingest(spark, raw, "playlist_tracks", schemas.RAW_LOG)
+
+
+# Playlists
+
+
+def latest_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """The latest fetched state of every playlist."""
+    _start(spark)
+    return PL.latest_playlists(P.playlist_records(tables.playlist_pages(spark, root)))
+
+
+def latest_playlist_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Each playlist's entries as of its latest fetch."""
+    _start(spark)
+    return PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+
+
+def playlist_track_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks added or removed between each playlist's two latest fetches."""
+    _start(spark)
+    return PL.playlist_track_changes(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+
+
+def playlist_listening_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each playlist its listener plays."""
+    _start(spark)
+    playlists = PL.latest_playlists(P.playlist_records(tables.playlist_pages(spark, root)))
+    contents = PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    return PL.playlist_listening_overlap(playlists, contents, G.stage_plays(tables.play_log(spark, root)))
+
+
+def playlist_mood_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mood mix of each playlist's current entries."""
+    _start(spark)
+    contents = PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    return PL.playlist_mood_profile(contents, E.track_moods(G.stage_audio_features(tables.feature_log(spark, root))))
+
+
+# History
+
+SNAPSHOT_TIMES = ("2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", "2024-04-01T00:00:00Z")
+
+
+def monthly_history(spark: SparkSession, root: str, history_root: str) -> DataFrame:
+    """Snapshots at the start of February, March and April 2024, each over the
+    raw rows loaded by then, merged into the history under ``history_root``."""
+    plays_log, features_log = tables.play_log(spark, root), tables.feature_log(spark, root)
+    result = None
+    for as_of in SNAPSHOT_TIMES:
+        cutoff = utc_instant(as_of)
+        e = E.enrich_plays(
+            G.stage_plays(plays_log.where(F.col("loaded_at") <= cutoff)),
+            G.stage_audio_features(features_log.where(F.col("loaded_at") <= cutoff)),
+        )
+        result = H.snapshot(spark, history_root, H.artist_statistics(e), as_of)
+    return result
+
+
+def snapshot_listening_habits(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of listener-artist statistics over three monthly snapshots."""
+    _start(spark)
+    return monthly_history(spark, root, fresh_dir(spark, "history"))
+
+
+def taste_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Change in a listener's plays and minutes of an artist between history versions."""
+    _start(spark)
+    return H.taste_evolution(monthly_history(spark, root, fresh_dir(spark, "history")))
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job at 2024-04-01 08:00 UTC over the landed pages and logs of ``root``."""
+    _start(spark)
+    return D.run_daily(spark, root, f"{warehouse_root(spark)}/daily_run", RUN_TIME, base_logs_root=root)
