@@ -17,16 +17,18 @@ from earmark.functions.timecols import utc_instant
 
 from earmark.operators import audit as U
 from earmark.operators import enrich as E
+from earmark.operators import graph as GR
 from earmark.operators import history as H
 from earmark.operators import marts as M
 from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
 from earmark.operators import reports as R
 from earmark.operators import requests as Rq
+from earmark.operators import sketches as K
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
-from earmark.session import fresh_dir, use_utc, warehouse_root
+from earmark.session import fresh_dir, shared_dir, use_utc, warehouse_root
 from earmark.sources import loads as L
 from earmark.sources import pages as P
 from earmark.sources import raw as Raw
@@ -36,6 +38,7 @@ from earmark.sources.store import replace_table
 
 def _start(spark: SparkSession) -> None:
     use_utc(spark)
+    shared_dir(spark)
 
 
 def mart_path(spark: SparkSession, name: str) -> str:
@@ -481,3 +484,62 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """The daily job at 2024-04-01 08:00 UTC over the landed pages and logs of ``root``."""
     _start(spark)
     return D.run_daily(spark, root, f"{warehouse_root(spark)}/daily_run", RUN_TIME, base_logs_root=root)
+
+
+# Sketches
+
+
+def approx_daily_unique_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct listeners per UTC day."""
+    _start(spark)
+    return K.approx_daily_unique_listeners(G.stage_plays(tables.play_log(spark, root)))
+
+
+def approx_track_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct listeners of every track."""
+    _start(spark)
+    return K.approx_track_listeners(G.stage_plays(tables.play_log(spark, root)))
+
+
+def approx_minutes_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each listener's session minutes."""
+    _start(spark)
+    return K.approx_minutes_quantiles(_sessions(spark, root))
+
+
+def heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks with at least half a percent of all plays."""
+    _start(spark)
+    return K.heavy_hitter_tracks(G.stage_plays(tables.play_log(spark, root)))
+
+
+def sampled_plays(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform one-percent sample of staged plays."""
+    _start(spark)
+    return K.sampled_plays(G.stage_plays(tables.play_log(spark, root)))
+
+
+# Graphs
+
+
+def _sessionized(spark: SparkSession, root: str) -> DataFrame:
+    return S.sessionize(enriched(spark, root))
+
+
+def track_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of direct track-to-track transitions within sessions."""
+    _start(spark)
+    return GR.track_transitions(_sessionized(spark, root))
+
+
+def track_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of tracks in the transition graph."""
+    _start(spark)
+    transitions = GR.track_transitions(_sessionized(spark, root)).checkpoint()
+    return GR.pagerank(transitions).withColumnRenamed("from_track_id", "track_id")
+
+
+def artist_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Connected communities of artists played together in at least three sessions."""
+    _start(spark)
+    return GR.artist_communities(_sessionized(spark, root))

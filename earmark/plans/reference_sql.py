@@ -22,9 +22,14 @@ def available() -> list[str]:
     return sorted(n for n in names if n != "staging")
 
 
-def reference_sql(name: str) -> str:
-    """Full SQL text of the reference query for job ``name``."""
-    body = _read(name).strip()
+def with_staging(body: str) -> str:
+    """``body`` (a SELECT, or CTEs starting with ',') after the shared staging CTEs."""
+    body = body.strip()
     if body.upper().startswith("WITH"):
         return body
     return _read("staging").rstrip() + "\n" + body
+
+
+def reference_sql(name: str) -> str:
+    """Full SQL text of the reference query for job ``name``."""
+    return with_staging(_read(name))
