@@ -17,8 +17,10 @@ from earmark.functions.timecols import utc_instant
 
 from earmark.operators import audit as U
 from earmark.operators import enrich as E
+from earmark.operators import genres as GE
 from earmark.operators import graph as GR
 from earmark.operators import history as H
+from earmark.operators import learning as ML
 from earmark.operators import marts as M
 from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
@@ -543,3 +545,30 @@ def artist_communities(spark: SparkSession, root: str) -> DataFrame:
     """Connected communities of artists played together in at least three sessions."""
     _start(spark)
     return GR.artist_communities(_sessionized(spark, root))
+
+
+# Genres and models
+
+
+def genre_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of each listener's plays per genre of the primary artist."""
+    _start(spark)
+    return GE.genre_evolution(enriched(spark, root), GE.artist_genres(tables.artist_profiles(spark, root)))
+
+
+def mood_from_features(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted mood of tracks whose valence or energy is missing."""
+    _start(spark)
+    return ML.mood_from_features(G.stage_audio_features(tables.feature_log(spark, root)))
+
+
+def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners clustered by audio profile and mood mix."""
+    _start(spark)
+    return ML.listener_taste_clusters(enriched(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unplayed tracks recommended to each listener from everyone's play counts."""
+    _start(spark)
+    return ML.track_recommendations(G.stage_plays(tables.play_log(spark, root)))
