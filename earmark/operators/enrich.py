@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,21 @@ PLAY_COLUMNS = [
 ]
 
 
-def enrich_plays(plays: DataFrame, features: DataFrame) -> DataFrame:
+def enrich_plays(plays: DataFrame, features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Left join staged plays to staged features on track_id.
 
     ``features`` must be unique per track_id (as staging makes it), so the
     play count is preserved. The join strategy is left to adaptive execution:
     it broadcasts the feature side only when its measured size is under the
     broadcast threshold, and splits skewed track partitions otherwise.
-    A NULL track_id matches nothing.
+    A NULL track_id matches nothing. ``carry`` names extra staged columns
+    (such as loaded_at) to keep.
     """
     f = features.where(F.col("track_id").isNotNull()).select("track_id", *ENRICHED_FEATURES)
-    joined = plays.select(*PLAY_COLUMNS).join(f, on="track_id", how="left")
+    joined = plays.select(*PLAY_COLUMNS, *carry).join(f, on="track_id", how="left")
     out = joined.withColumn("mood", classify_mood("valence", "energy"))
     out = time_dimensions(out, "played_at")
-    return out.select(*PLAY_COLUMNS, *ENRICHED_FEATURES, "mood", "play_date", "play_hour", "play_day_of_week")
+    return out.select(*PLAY_COLUMNS, *ENRICHED_FEATURES, "mood", "play_date", "play_hour", "play_day_of_week", *carry)
 
 
 def track_moods(features: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ from earmark.sources import loads as L
 from earmark.sources import pages as P
 from earmark.sources import raw as Raw
 from earmark.sources import tables
+from earmark.streaming import ingest as ST
 from earmark.sources.store import replace_table
 
 
@@ -572,3 +573,13 @@ def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten unplayed tracks recommended to each listener from everyone's play counts."""
     _start(spark)
     return ML.track_recommendations(G.stage_plays(tables.play_log(spark, root)))
+
+
+# Streams
+
+
+def stream_ingest_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed recently-played page files of ``root`` into a raw play log as a stream."""
+    _start(spark)
+    run = fresh_dir(spark, "stream_ingest_plays")
+    return ST.stream_ingest_plays(spark, root, f"{run}/log", f"{run}/checkpoint", file_glob="play_pages*.parquet")
