@@ -55,6 +55,20 @@ def _text(c: str) -> Column:
     return F.col(f"_r.{c}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than cores.
+
+    JSON parsing is the costliest per-row step. A large log arrives in many
+    splits and is left alone; a log stored as one small file would
+    otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash of the record text: deterministic on retry, no sort needed.
+        return df.repartition(cores, F.xxhash64("raw_data"))
+    return df
+
+
 def parse_plays(raw: DataFrame) -> DataFrame:
     """One typed row per raw play row, repeats included.
 
@@ -75,7 +89,7 @@ def parse_audio_features(raw: DataFrame, keep: Sequence[str] = ("loaded_at", "ba
 
     The record's own duration_ms and extracted_at are dropped.
     """
-    r = raw.select(*keep, F.from_json(F.col("raw_data"), FEATURE_RECORD_TEXT).alias("_r"))
+    r = spread(raw).select(*keep, F.from_json(F.col("raw_data"), FEATURE_RECORD_TEXT).alias("_r"))
     doubles = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo"]
     cols = {"track_id": _text("track_id")}
     for c in doubles:
@@ -116,7 +130,7 @@ def stage_plays(raw: DataFrame) -> DataFrame:
 
 def parse_plays_with_raw(raw: DataFrame) -> DataFrame:
     """:func:`parse_plays` plus the raw record text, for tie-breaking."""
-    r = raw.select(
+    r = spread(raw).select(
         "listener_id",
         "loaded_at",
         "batch_id",
