@@ -62,6 +62,8 @@ def spread(df: DataFrame) -> DataFrame:
     splits and is left alone; a log stored as one small file would
     otherwise be parsed by one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         # Hash of the record text: deterministic on retry, no sort needed.

@@ -83,6 +83,28 @@ def rows(records, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in rec) for rec in records)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _close_enough(extra: Counter, missing: Counter) -> bool:
+    """Pair rows left over after exact matching when they differ only by float noise."""
+    left = list(extra.elements())
+    right = list(missing.elements())
+    if len(left) != len(right):
+        return False
+    for row in left:
+        match = next((i for i, other in enumerate(right) if _close(row, other)), None)
+        if match is None:
+            return False
+        right.pop(match)
+    return True
+
+
 def assert_same(spark_df, root: str, sql: str, digits: int = 9) -> None:
     """Spark rows equal DuckDB rows (same columns, floats rounded)."""
     cols = spark_df.columns
@@ -90,7 +112,7 @@ def assert_same(spark_df, root: str, sql: str, digits: int = 9) -> None:
     right_cols, right = duckdb_rows(root, sql)
     assert cols == right_cols, (cols, right_cols)
     a, b = rows(left, digits), rows(right, digits)
-    if a != b:
+    if a != b and not _close_enough(a - b, b - a):
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
         raise AssertionError(f"{sum((a - b).values())} rows only in Spark, {sum((b - a).values())} only in DuckDB\nspark: {only_a}\nduckdb: {only_b}")
