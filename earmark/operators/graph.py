@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -21,14 +21,15 @@ CHECKPOINT_EVERY = 5
 def track_transitions(sessionized: DataFrame, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Counts of one track directly followed by another in the same session.
 
-    Consecutive plays are found with ``lead`` over each session in play
-    order; sessions are bounded by the gap rule, so a window per session
-    never holds more than one session's plays.
+    Consecutive plays are paired by an equi-join on (listener, session,
+    position) against the same rows shifted by one position, so no session,
+    however long, has to fit in one task.
     """
-    w = Window.partitionBy(*keys, "session_id").orderBy("play_seq")
-    pairs = sessionized.select(
-        F.col("track_id").alias("from_track_id"), F.lead("track_id").over(w).alias("to_track_id")
+    cur = sessionized.select(*keys, "session_id", "play_pos", F.col("track_id").alias("from_track_id"))
+    nxt = sessionized.select(
+        *keys, "session_id", (F.col("play_pos") - F.lit(1)).alias("play_pos"), F.col("track_id").alias("to_track_id")
     )
+    pairs = cur.join(nxt, [*keys, "session_id", "play_pos"])
     return (
         pairs.where(F.col("from_track_id").isNotNull() & F.col("to_track_id").isNotNull())
         .groupBy("from_track_id", "to_track_id")
@@ -66,19 +67,18 @@ def pagerank(
         return spark.createDataFrame([], f"{src} string, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     for i in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = norm.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(F.col("v").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
         new = (
             ranks.select("node", "has_out", F.col("rank").alias("_old"))
             .join(contrib, "node", "left")
-            .crossJoin(dangling)
             .select(
                 "node",
                 "has_out",
                 "_old",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))).alias("rank"),
+                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
             )
         )
         if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == max_iter:

@@ -58,8 +58,8 @@ def heavy_hitter_tracks(plays: DataFrame, support: float = 0.005) -> DataFrame:
     are exact; only tracks above the threshold are returned.
     """
     counts = plays.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("est_plays"))
-    total = plays.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(total).where(F.col("est_plays") >= F.lit(support) * F.col("_n")).select("track_id", "est_plays")
+    total = plays.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_plays") >= F.lit(support) * total).select("track_id", "est_plays")
 
 
 def sampled_plays(plays: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
