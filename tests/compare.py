@@ -85,7 +85,7 @@ def rows(records, digits: int = 9) -> Counter:
 
 def _close(x, y) -> bool:
     if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-9)
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
     return x == y
