@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 DAMPING = 0.85
 CHECKPOINT_EVERY = 5
+# Largest number of a group's members paired within one task.
+CHUNK = 512
 
 
 def track_transitions(sessionized: DataFrame, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
@@ -120,21 +122,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     return labels.select(F.col("n").alias(node), "label")
 
 
+def co_occurring_pairs(members: DataFrame, group: Sequence[str], item: str, chunk: int = CHUNK) -> DataFrame:
+    """Every unordered pair of distinct ``item``s sharing a group, with the number of groups they share.
+
+    Counting shared groups needs each pair of a group once. A group with k
+    items yields k(k-1)/2 pairs, so large groups are split: items are hashed
+    into ceil(k / chunk) chunks and pairs are formed per pair of chunks,
+    joined on (group, chunk, chunk). No task then holds more than chunk^2
+    pairs, and pair counts are partially aggregated before the shuffle.
+    """
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
+    tagged = members.join(sizes, list(group)).withColumn("_nc", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(chunk))))
+    tagged = tagged.withColumn("_c", F.pmod(F.xxhash64(item), F.col("_nc")))
+    every_chunk = F.sequence(F.lit(0), F.col("_nc") - F.lit(1))
+    left = tagged.select(*group, F.col("_c").alias("_c1"), F.explode(every_chunk).alias("_c2"), F.col(item).alias("_a"))
+    right = tagged.select(*group, F.explode(every_chunk).alias("_c1"), F.col("_c").alias("_c2"), F.col(item).alias("_b"))
+    left = left.where(F.col("_c1") <= F.col("_c2"))
+    right = right.where(F.col("_c1") <= F.col("_c2"))
+    joined = left.join(right, [*group, "_c1", "_c2"]).where((F.col("_c1") < F.col("_c2")) | (F.col("_a") < F.col("_b")))
+    pairs = joined.where(F.col("_a") != F.col("_b")).select(
+        F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")
+    )
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+
+
 def artist_communities(sessionized: DataFrame, min_sessions: int = 3, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Connected communities of artists linked by co-occurring in at least ``min_sessions`` sessions.
 
-    Pairs are built per session from its distinct artists (a session holds
-    a bounded number of plays), counted over sessions, and thresholded
-    before the graph is labelled.
+    Links come from :func:`co_occurring_pairs` over each session's distinct
+    artists; the thresholded graph is labelled by :func:`connected_components`.
     """
     artists = sessionized.where(F.col("artist_id").isNotNull()).select(*keys, "session_id", "artist_id").distinct()
-    a, b = artists.alias("a"), artists.alias("b")
-    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [
-        F.col("a.session_id") == F.col("b.session_id"),
-        F.col("a.artist_id") < F.col("b.artist_id"),
-    ]
-    pairs = a.join(b, cond).groupBy(F.col("a.artist_id").alias("a"), F.col("b.artist_id").alias("b")).agg(F.count(F.lit(1)).alias("_s"))
-    links = pairs.where(F.col("_s") >= min_sessions).select("a", "b")
+    pairs = co_occurring_pairs(artists, [*keys, "session_id"], "artist_id")
+    links = pairs.where(F.col("shared") >= min_sessions).select("a", "b")
     nodes = artists.select(F.col("artist_id").alias("node")).distinct()
     labels = connected_components(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

@@ -141,3 +141,19 @@ def test_sample_size_and_rows(spark, sf001, staged_rows):
     assert abs(len(sample) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     keys = [(r["listener_id"], r["played_at_text"], r["track_id"]) for r in sample]
     assert len(keys) == len(set(keys))
+
+
+def test_co_occurring_pairs_split_large_groups_exactly(spark):
+    from earmark.operators.graph import co_occurring_pairs
+
+    # Made-up memberships: one group of 40 items, one of 5, overlapping.
+    rows = [("g1", f"i{i:02d}") for i in range(40)] + [("g2", f"i{i:02d}") for i in range(35, 40)]
+    members = spark.createDataFrame(rows, "g string, item string")
+    got = {(r["a"], r["b"]): r["shared"] for r in co_occurring_pairs(members, ["g"], "item", chunk=7).collect()}
+    expected = {}
+    for g in ("g1", "g2"):
+        items = sorted(i for gg, i in rows if gg == g)
+        for x in range(len(items)):
+            for y in range(x + 1, len(items)):
+                expected[(items[x], items[y])] = expected.get((items[x], items[y]), 0) + 1
+    assert got == expected
