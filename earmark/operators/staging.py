@@ -125,8 +125,13 @@ def stage_plays(raw: DataFrame) -> DataFrame:
     (byte order), so exact repeats collapse to one row and reloading a batch
     changes nothing. Two spellings of one instant stay two plays.
     """
+    return stage_parsed_plays(parse_plays_with_raw(raw))
+
+
+def stage_parsed_plays(parsed: DataFrame) -> DataFrame:
+    """:func:`stage_plays` over rows already parsed by :func:`parse_plays_with_raw`."""
     # raw_data is only a tie-break; carry it through the dedup, then drop it.
-    kept = latest_per_key(parse_plays_with_raw(raw), PLAY_KEY, latest_load())
+    kept = latest_per_key(parsed, PLAY_KEY, latest_load())
     return kept.select(*[c for c in PARSED_PLAY_COLUMNS if c != "batch_id"])
 
 
@@ -160,6 +165,10 @@ def parse_plays_with_raw(raw: DataFrame) -> DataFrame:
 
 def stage_audio_features(raw: DataFrame) -> DataFrame:
     """Latest load per track_id (NULL is one value), ties as in :func:`stage_plays`."""
-    parsed = parse_audio_features(raw, keep=("loaded_at", "batch_id", "raw_data"))
+    return stage_parsed_features(parse_audio_features(raw, keep=("loaded_at", "batch_id", "raw_data")))
+
+
+def stage_parsed_features(parsed: DataFrame) -> DataFrame:
+    """:func:`stage_audio_features` over rows parsed with their load columns and raw text."""
     kept = latest_per_key(parsed, ("track_id",), latest_load())
     return kept.select(*FEATURE_COLUMNS, "loaded_at")

@@ -459,13 +459,15 @@ SNAPSHOT_TIMES = ("2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", "2024-04-01T00
 def monthly_history(spark: SparkSession, root: str, history_root: str) -> DataFrame:
     """Snapshots at the start of February, March and April 2024, each over the
     raw rows loaded by then, merged into the history under ``history_root``."""
-    plays_log, features_log = tables.play_log(spark, root), tables.feature_log(spark, root)
+    # Parse each log once; every snapshot filters the parsed rows by load time.
+    plays = G.parse_plays_with_raw(tables.play_log(spark, root)).checkpoint()
+    features = G.parse_audio_features(tables.feature_log(spark, root), keep=("loaded_at", "batch_id", "raw_data")).checkpoint()
     result = None
     for as_of in SNAPSHOT_TIMES:
         cutoff = utc_instant(as_of)
         e = E.enrich_plays(
-            G.stage_plays(plays_log.where(F.col("loaded_at") <= cutoff)),
-            G.stage_audio_features(features_log.where(F.col("loaded_at") <= cutoff)),
+            G.stage_parsed_plays(plays.where(F.col("loaded_at") <= cutoff)),
+            G.stage_parsed_features(features.where(F.col("loaded_at") <= cutoff)),
         )
         result = H.snapshot(spark, history_root, H.artist_statistics(e), as_of)
     return result
