@@ -48,8 +48,13 @@ def enrich_plays(plays: DataFrame, features: DataFrame, carry: Sequence[str] = (
     A NULL track_id matches nothing. ``carry`` names extra staged columns
     (such as loaded_at) to keep.
     """
-    f = features.where(F.col("track_id").isNotNull()).select("track_id", *ENRICHED_FEATURES)
-    joined = plays.select(*PLAY_COLUMNS, *carry).join(f, on="track_id", how="left")
+    f = features.where(F.col("track_id").isNotNull()).select(F.col("track_id").alias("_jk"), *ENRICHED_FEATURES)
+    # Plays without a track id match nothing; giving each its own key (which
+    # no real id can equal) spreads them over partitions instead of sending
+    # them all to the partition of NULL in a sort-merge join.
+    unmatched = F.concat(F.lit("\u0000"), F.xxhash64("listener_id", "played_at_text").cast("string"))
+    p = plays.select(*PLAY_COLUMNS, *carry).withColumn("_jk", F.coalesce(F.col("track_id"), unmatched))
+    joined = p.join(f, on="_jk", how="left").drop("_jk")
     out = joined.withColumn("mood", classify_mood("valence", "energy"))
     out = time_dimensions(out, "played_at")
     return out.select(*PLAY_COLUMNS, *ENRICHED_FEATURES, "mood", "play_date", "play_hour", "play_day_of_week", *carry)
