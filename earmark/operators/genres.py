@@ -47,3 +47,26 @@ def genre_evolution(enriched: DataFrame, genres: DataFrame, keys: Sequence[str]
 
 
 __all__ = ["artist_genres", "genre_evolution"]
+
+
+ARTIST_WATCHED = ("name", "genres", "popularity", "followers")
+
+
+def artist_profile_history(profiles: DataFrame) -> DataFrame:
+    """Type 2 history of artist profiles (name, normalised genres, popularity,
+    followers) across fetches, one snapshot per fetch instant."""
+    from earmark.operators.history import history_from_snapshots
+
+    norm = F.array_sort(
+        F.array_distinct(
+            F.filter(
+                F.transform(F.coalesce(F.col("genres"), F.array()), lambda g: F.lower(F.regexp_replace(g, r"^\s+|\s+$", ""))),
+                lambda g: g.isNotNull() & (g != ""),
+            )
+        )
+    )
+    snaps = profiles.select(
+        "artist_id", "name", norm.alias("genres"), "popularity", "followers", F.col("extracted_at").try_cast("timestamp").alias("snapshot_at")
+    ).where(F.col("snapshot_at").isNotNull())
+    one = latest_per_key(snaps, ("artist_id", "snapshot_at"), [F.col("name").desc_nulls_last(), F.col("popularity").desc_nulls_last()])
+    return history_from_snapshots(one, ("artist_id",), ARTIST_WATCHED)

@@ -110,3 +110,23 @@ def playlist_mood_profile(contents: DataFrame, moods: DataFrame) -> DataFrame:
     counts = tagged.groupBy("playlist_id", "mood").agg(F.count(F.lit(1)).alias("entries"))
     total = F.sum("entries").over(Window.partitionBy("playlist_id"))
     return counts.select("playlist_id", "mood", "entries", (F.col("entries") / total).alias("share"))
+
+
+PLAYLIST_WATCHED = ("name", "description", "owner_name", "public", "collaborative", "total_tracks", "snapshot_id")
+
+
+def playlist_history(playlists: DataFrame) -> DataFrame:
+    """Type 2 history of each listener's playlists across fetch dates.
+
+    Each UTC fetch date is a snapshot (the latest row of the day per
+    listener and playlist); a new version opens when a watched attribute
+    changes, including the snapshot id, which changes with the contents.
+    """
+    from earmark.operators.history import history_from_snapshots
+
+    daily = latest_per_key(
+        playlists.withColumn("snapshot_at", F.to_timestamp(F.to_date("fetched_at"))),
+        ("listener_id", "playlist_id", "snapshot_at"),
+        [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("item_index").desc()],
+    ).select("listener_id", "playlist_id", "owner_id", *PLAYLIST_WATCHED, "snapshot_at")
+    return history_from_snapshots(daily, ("listener_id", "playlist_id"), PLAYLIST_WATCHED)

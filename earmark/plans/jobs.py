@@ -585,3 +585,18 @@ def stream_ingest_plays(spark: SparkSession, root: str) -> DataFrame:
     _start(spark)
     run = fresh_dir(spark, "stream_ingest_plays")
     return ST.stream_ingest_plays(spark, root, f"{run}/log", f"{run}/checkpoint", file_glob="play_pages*.parquet")
+
+
+# Further histories
+
+
+def playlist_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of each listener's playlists across fetch dates."""
+    _start(spark)
+    return PL.playlist_history(P.playlist_records(tables.playlist_pages(spark, root)))
+
+
+def artist_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of artist profiles across fetches."""
+    _start(spark)
+    return GE.artist_profile_history(tables.artist_profiles(spark, root))

@@ -258,3 +258,24 @@ def test_append_twice_is_once(spark):
     assert Raw.append_raw(rows, path) == 1
     assert Raw.append_raw(rows, path) == 1
     assert Raw.read_raw(spark, path, schemas.RAW_PLAYS).count() == 1
+
+
+def test_history_from_snapshots_equals_merging_one_by_one(spark):
+    # Made-up series: b is absent in the second snapshot, c changes only an unwatched column.
+    series = {
+        "2024-01-01T00:00:00Z": [("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")],
+        "2024-01-02T00:00:00Z": [("a", 2, "x"), ("c", 1, "y")],
+        "2024-01-03T00:00:00Z": [("a", 2, "z"), ("b", 1, "x"), ("c", 1, "y")],
+        "2024-01-04T00:00:00Z": [("a", 3, "z"), ("b", 2, "x")],
+    }
+    schema = "k string, plays long, note string"
+    merged = None
+    for when, rows in series.items():
+        merged = H.scd2_merge(merged, spark.createDataFrame(rows, schema), ["k"], ["plays"], when)
+        merged = merged.cache()
+    snaps = spark.createDataFrame(
+        [(k, p, n, at(w)) for w, rows in series.items() for k, p, n in rows], schema + ", snapshot_at timestamp"
+    )
+    one_pass = H.history_from_snapshots(snaps, ["k"], ["plays"])
+    cols = ["k", "plays", "note", "valid_from", "valid_to"]
+    assert sorted(map(tuple, one_pass.select(*cols).collect())) == sorted(map(tuple, merged.select(*cols).collect()))
