@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -159,3 +159,19 @@ def artist_communities(sessionized: DataFrame, min_sessions: int = 3, keys: Sequ
     labels = connected_components(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("artist_id"), F.col("label").alias("component_id"), "component_size")
+
+
+def mood_transitions(sessionized: DataFrame, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """Per listener, how often one play's mood is followed by another's in the same session.
+
+    Consecutive plays are paired by position as in :func:`track_transitions`;
+    share is the fraction of the listener's transitions leaving ``from_mood``
+    that go to ``to_mood``.
+    """
+    cur = sessionized.select(*keys, "session_id", "play_pos", F.col("mood").alias("from_mood"))
+    nxt = sessionized.select(*keys, "session_id", (F.col("play_pos") - F.lit(1)).alias("play_pos"), F.col("mood").alias("to_mood"))
+    counts = cur.join(nxt, [*keys, "session_id", "play_pos"]).groupBy(*keys, "from_mood", "to_mood").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+    leaving = F.sum("transitions").over(Window.partitionBy(*keys, "from_mood"))
+    return counts.select(*keys, "from_mood", "to_mood", "transitions", (F.col("transitions") / leaving).alias("share"))

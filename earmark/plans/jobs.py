@@ -600,3 +600,9 @@ def artist_profile_history(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of artist profiles across fetches."""
     _start(spark)
     return GE.artist_profile_history(tables.artist_profiles(spark, root))
+
+
+def mood_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each mood follows another within a listener's sessions."""
+    _start(spark)
+    return GR.mood_transitions(_sessionized(spark, root))
