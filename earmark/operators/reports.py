@@ -20,10 +20,18 @@ LISTENER = ("listener_id",)
 
 
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str | None = "rank") -> DataFrame:
-    """Rows ranked 1..n per ``keys`` under ``order`` (all rows if fewer)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    """Rows ranked 1..n per ``keys`` under ``order`` (all rows if fewer).
+
+    With no keys (one listener) this is a take-ordered limit, and only the
+    ``n`` kept rows are ranked.
+    """
     name = rank_col or "_rank"
-    out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+    if not keys:
+        kept = df.orderBy(*order).limit(n)
+        out = kept.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    else:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
     return out if rank_col else out.drop(name)
 
 

@@ -279,3 +279,17 @@ def test_history_from_snapshots_equals_merging_one_by_one(spark):
     one_pass = H.history_from_snapshots(snaps, ["k"], ["plays"])
     cols = ["k", "plays", "note", "valid_from", "valid_to"]
     assert sorted(map(tuple, one_pass.select(*cols).collect())) == sorted(map(tuple, merged.select(*cols).collect()))
+
+
+def test_single_listener_reports_without_keys(spark):
+    from earmark.operators import marts as M
+    from tests.fixtures import golden_logs
+
+    plays, features = golden_logs(spark)
+    from earmark.operators import enrich as E
+
+    e = E.enrich_plays(G.stage_plays(plays), G.stage_audio_features(features)).drop("listener_id")
+    artists = M.dim_artists(e, keys=())
+    top = R.top_artists(artists, n=1, keys=()).collect()
+    assert [(r["rank"], r["artist_id"], r["total_plays"]) for r in top] == [(1, "a1", 5)]
+    assert S.fct_listening_sessions(e, keys=()).count() == 4
