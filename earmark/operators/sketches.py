@@ -62,8 +62,16 @@ def heavy_hitter_tracks(plays: DataFrame, support: float = 0.005) -> DataFrame:
     return counts.where(F.col("est_plays") >= F.lit(support) * total).select("track_id", "est_plays")
 
 
+SAMPLE_SCALE = 1 << 30
+
+
 def sampled_plays(plays: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A uniform Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return plays.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "listener_id", "played_at_text", "played_at", "track_id", "artist_id", "duration_ms"
-    )
+    """A uniform Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    The draw is a hash of the play's key and the seed, not a random stream
+    over a partition, so a retried task keeps exactly the same rows whatever
+    order its input arrives in.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "listener_id", "played_at_text", "track_id"), F.lit(SAMPLE_SCALE))
+    kept = plays.where(draw < F.lit(int(fraction * SAMPLE_SCALE)))
+    return kept.select("listener_id", "played_at_text", "played_at", "track_id", "artist_id", "duration_ms")

@@ -157,3 +157,24 @@ def test_co_occurring_pairs_split_large_groups_exactly(spark):
             for y in range(x + 1, len(items)):
                 expected[(items[x], items[y])] = expected.get((items[x], items[y]), 0) + 1
     assert got == expected
+
+
+def test_sample_keeps_the_hot_listener_share(spark):
+    from earmark.operators.sketches import sampled_plays
+
+    # Made-up plays: listener 1 holds a third of 30,000 rows.
+    df = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 1L, id) AS listener_id",
+        "CAST(id AS STRING) AS played_at_text",
+        "TIMESTAMP '2024-01-01 00:00:00' AS played_at",
+        "CONCAT('t', id % 50) AS track_id",
+        "'a' AS artist_id",
+        "1000L AS duration_ms",
+    )
+    sample = sampled_plays(df).collect()
+    n, k = 30_000, len(sample)
+    assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+    share = sum(1 for r in sample if r["listener_id"] == 1) / k
+    assert abs(share - 1 / 3) <= 4 * math.sqrt((1 / 3) * (2 / 3) / k)
+    again = sampled_plays(df.repartition(7)).collect()
+    assert sorted(r["played_at_text"] for r in again) == sorted(r["played_at_text"] for r in sample)
