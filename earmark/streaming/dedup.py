@@ -63,11 +63,17 @@ def _first_arrival(delay_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        if state.exists:
             return
-        # Python orders str by code point, which is the UTF-8 byte order.
-        first = rows.sort_values(["loaded_at", "batch_id", "raw_data"], kind="stable").head(1)
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if rows.empty:
+            return
+        if len(rows) == 1:
+            first = rows
+        else:
+            # Python orders str by code point, which is the UTF-8 byte order.
+            first = rows.sort_values(["loaded_at", "batch_id", "raw_data"], kind="stable").head(1)
         played = first["played_at"].iloc[0]
         expire = (int(pd.Timestamp(played).value // 1_000_000) if pd.notna(played) else state.getCurrentWatermarkMs()) + delay_ms
         state.update((True,))
