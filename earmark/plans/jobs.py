@@ -202,7 +202,8 @@ def recent_sessions(spark: SparkSession, root: str) -> DataFrame:
 def library_totals(spark: SparkSession, root: str) -> DataFrame:
     """Headline totals per listener."""
     _start(spark)
-    e = enriched(spark, root)
+    # Read by both the totals and the sessions: computed once.
+    e = enriched(spark, root).checkpoint()
     return R.library_totals(e, S.fct_listening_sessions(e))
 
 
