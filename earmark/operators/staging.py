@@ -91,7 +91,8 @@ def parse_audio_features(raw: DataFrame, keep: Sequence[str] = ("loaded_at", "ba
 
     The record's own duration_ms and extracted_at are dropped.
     """
-    r = spread(raw).select(*keep, F.from_json(F.col("raw_data"), FEATURE_RECORD_TEXT).alias("_r"))
+    # One row per track load: far smaller than the play log, so not spread.
+    r = raw.select(*keep, F.from_json(F.col("raw_data"), FEATURE_RECORD_TEXT).alias("_r"))
     doubles = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo"]
     cols = {"track_id": _text("track_id")}
     for c in doubles:
