@@ -1,4 +1,8 @@
-"""Edge cases of single operators, on small hand-made rows."""
+"""Edge cases of single operators, on small hand-made rows.
+
+Every play, track, artist, listener and load in this file is made up for the
+test; the JSON records come from the made-up fixtures in ``tests.fixtures``.
+"""
 
 from __future__ import annotations
 
@@ -147,6 +151,7 @@ def test_listening_streaks(spark):
 
 
 def _stats(spark, rows):
+    # Made-up listener-artist statistics.
     return spark.createDataFrame(
         rows, "listener_id long, artist_id string, artist_name string, total_plays long, unique_tracks long, total_minutes double, avg_energy double"
     )

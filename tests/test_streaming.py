@@ -1,4 +1,7 @@
-"""Streaming operators on small made-up files, compared with the batch rules."""
+"""Streaming operators on small made-up files, compared with the batch rules.
+
+All plays and loads written here are invented for the test.
+"""
 
 from __future__ import annotations
 
