@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from earmark import schemas
 from earmark.functions.timecols import utc_instant
-
 from earmark.operators import audit as U
 from earmark.operators import enrich as E
 from earmark.operators import genres as GE
@@ -35,8 +34,8 @@ from earmark.sources import loads as L
 from earmark.sources import pages as P
 from earmark.sources import raw as Raw
 from earmark.sources import tables
-from earmark.streaming import ingest as ST
 from earmark.sources.store import replace_table
+from earmark.streaming import ingest as ST
 
 
 def _start(spark: SparkSession) -> None:
@@ -45,6 +44,7 @@ def _start(spark: SparkSession) -> None:
 
 
 def mart_path(spark: SparkSession, name: str) -> str:
+    """Where the mart ``name`` of this application is written."""
     return f"{warehouse_root(spark)}/marts/{name}"
 
 
@@ -54,6 +54,7 @@ def staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Staged plays of ``root`` joined to their features, with mood and time."""
     plays, features = staged(spark, root)
     return E.enrich_plays(plays, features)
 
@@ -353,6 +354,7 @@ RUN_EXTRACTED_AT = "2024-04-01T08:00:00+00:00"
 
 
 def raw_log_path(spark: SparkSession, table: str) -> str:
+    """Where the raw log ``table`` appended by the ingest jobs lives."""
     return f"{warehouse_root(spark)}/raw/{table}"
 
 
