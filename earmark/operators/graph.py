@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +53,9 @@ def pagerank(
 
     rank(v) = (1 - d) / V + d * (sum over u -> v of rank(u) w(u, v) / out(u)
     + mass of nodes without out-edges / V). Power iteration; every few
-    iterations the ranks are checkpointed and the loop stops once no rank
-    moved by more than ``rel_tol`` of itself in the last iteration, which
-    leaves the result within about ``rel_tol * d / (1 - d)`` of the fixed point.
+    iterations the ranks are checkpointed; the loop stops once no rank moved
+    by more than ``rel_tol`` of itself in the last iteration, which leaves
+    the result within about ``rel_tol * d / (1 - d)`` of the fixed point.
     """
     spark = edges.sparkSession
     e = edges.groupBy(src, dst).agg(F.sum(weight).cast("double").alias("_w"))
@@ -68,6 +69,7 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], f"{src} string, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    previous = None
     for i in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = norm.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(F.col("v").alias("node")).agg(
@@ -83,14 +85,17 @@ def pagerank(
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
             )
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
-            new = new.checkpoint()
-            moved = new.where(F.abs(F.col("rank") - F.col("_old")) > F.lit(rel_tol) * F.col("rank")).limit(1).count()
-            ranks = new.drop("_old")
-            if moved == 0:
-                break
-        else:
-            ranks = new.drop("_old")
+        # Each iteration is kept (memory, then disk) so the next one and the
+        # convergence test read it instead of recomputing; every few
+        # iterations a reliable checkpoint cuts the lineage.
+        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        moved = new.where(F.abs(F.col("rank") - F.col("_old")) > F.lit(rel_tol) * F.col("rank")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        ranks = new.drop("_old")
+        if moved == 0:
+            break
     return ranks.select(F.col("node").alias(src), "rank")
 
 
