@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from earmark.operators import enrich as E
@@ -11,7 +14,7 @@ from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
 from earmark.plans import jobs
-from earmark.session import fresh_dir
+from earmark.session import fresh_dir, local_path
 from earmark.sources import tables
 
 
@@ -89,3 +92,22 @@ def test_daily_job_restart_gives_the_same_tables(spark, sf0001):
     appended = jobs.flatten_plays(spark, sf0001).count()
     assert first["raw_plays"] == tables.play_log(spark, sf0001).count() + appended
     assert first["quality_report"] == 7
+
+
+def test_daily_job_after_a_partial_stop_equals_a_clean_run(spark, sf0001):
+    from earmark.sources import loads as L
+    from earmark.sources import raw as Raw
+
+    run_time = "2024-04-01T08:00:00Z"
+    clean = fresh_dir(spark, "test-daily-clean")
+    stopped = fresh_dir(spark, "test-daily-stopped")
+    expected = {r["table_name"]: r["row_count"] for r in D.run_daily(spark, sf0001, clean, run_time, sf0001).collect()}
+    # The stopped run had appended the plays and written an incomplete history version.
+    Raw.append_raw(L.play_pages_to_raw(tables.play_pages(spark, sf0001), run_time, "2024-04-01T08:00:00+00:00"), f"{stopped}/raw/plays")
+    partial = local_path(f"{stopped}/history/listening_habits/v=1")
+    os.makedirs(partial)
+    pd.DataFrame({"listener_id": [1]}).to_parquet(os.path.join(partial, "part-00000.parquet"))
+    got = {r["table_name"]: r["row_count"] for r in D.run_daily(spark, sf0001, stopped, run_time, sf0001).collect()}
+    assert got == expected
+    for name in ("dim_artists", "fct_listening_sessions"):
+        assert _rows(spark.read.parquet(f"{clean}/marts/{name}")) == _rows(spark.read.parquet(f"{stopped}/marts/{name}"))
