@@ -247,3 +247,10 @@ def artist_discovery(plays: DataFrame, keys: Sequence[str] = LISTENER) -> DataFr
     first = plays.where(F.col("artist_id").isNotNull()).groupBy(*keys, "artist_id").agg(F.min("played_at").alias("_first"))
     week = F.to_date(F.date_trunc("week", F.col("_first"))).alias("week_start")
     return first.groupBy(*keys, week).agg(F.count(F.lit(1)).alias("new_artists"))
+
+
+def listening_clock(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """Per listener and UTC hour of day with plays: plays and their share of the listener's plays."""
+    counts = enriched.where(F.col("play_hour").isNotNull()).groupBy(*keys, "play_hour").agg(F.count(F.lit(1)).alias("plays"))
+    total = F.sum("plays").over(Window.partitionBy(*keys))
+    return counts.select(*keys, "play_hour", "plays", (F.col("plays") / total).alias("share"))

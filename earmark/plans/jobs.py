@@ -609,3 +609,9 @@ def mood_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often each mood follows another within a listener's sessions."""
     _start(spark)
     return GR.mood_transitions(_sessionized(spark, root))
+
+
+def listening_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's plays and share of plays per UTC hour of the day."""
+    _start(spark)
+    return R.listening_clock(enriched(spark, root))
