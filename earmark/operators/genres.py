@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earmark.operators.history import history_from_snapshots
 from earmark.operators.staging import latest_per_key
 
 
@@ -55,8 +56,6 @@ ARTIST_WATCHED = ("name", "genres", "popularity", "followers")
 def artist_profile_history(profiles: DataFrame) -> DataFrame:
     """Type 2 history of artist profiles (name, normalised genres, popularity,
     followers) across fetches, one snapshot per fetch instant."""
-    from earmark.operators.history import history_from_snapshots
-
     norm = F.array_sort(
         F.array_distinct(
             F.filter(
@@ -70,3 +69,24 @@ def artist_profile_history(profiles: DataFrame) -> DataFrame:
     ).where(F.col("snapshot_at").isNotNull())
     one = latest_per_key(snaps, ("artist_id", "snapshot_at"), [F.col("name").desc_nulls_last(), F.col("popularity").desc_nulls_last()])
     return history_from_snapshots(one, ("artist_id",), ARTIST_WATCHED)
+
+
+def listener_genre_affinity(enriched: DataFrame, genres: DataFrame, keys: tuple[str, ...] = ("listener_id",)) -> DataFrame:
+    """Per listener, each genre's plays over all time, its share and its rank.
+
+    Plays count once per genre of their primary artist; the share divides by
+    the listener's plays of artists with any genre. Ranks order by plays,
+    then genre name.
+    """
+    tagged = enriched.where(F.col("artist_id").isNotNull()).select(*keys, "artist_id").join(genres, "artist_id")
+    per_genre = tagged.select(*keys, F.explode("genres").alias("genre")).groupBy(*keys, "genre").agg(F.count(F.lit(1)).alias("plays"))
+    totals = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    w = Window.partitionBy(*keys).orderBy(F.col("plays").desc(), F.col("genre").asc())
+    out = per_genre.join(totals, list(keys))
+    return out.select(
+        *keys,
+        F.row_number().over(w).alias("rank"),
+        "genre",
+        "plays",
+        (F.col("plays") / F.col("_total")).alias("share"),
+    )

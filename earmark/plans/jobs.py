@@ -615,3 +615,9 @@ def listening_clock(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's plays and share of plays per UTC hour of the day."""
     _start(spark)
     return R.listening_clock(enriched(spark, root))
+
+
+def listener_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's genres ranked by all-time plays, with their share."""
+    _start(spark)
+    return GE.listener_genre_affinity(enriched(spark, root), GE.artist_genres(tables.artist_profiles(spark, root)))
