@@ -76,7 +76,7 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit(labelled: DataFrame, docs: DataFrame, most: int = FIT_DOCS, steps: int = 150) -> ToxicityModel:
+def fit(labelled: DataFrame, docs: DataFrame, most: int = FIT_DOCS, steps: int = 100) -> ToxicityModel:
     """Learn from at most ``most`` labelled documents, drawn by a hash of their id.
 
     ``labelled`` has doc_id and toxic (0, 1 or null; nulls are left out). Words
@@ -103,7 +103,7 @@ def fit(labelled: DataFrame, docs: DataFrame, most: int = FIT_DOCS, steps: int =
         odds = bias + np.bincount(sentence, weights[words], len(sizes))
         score = np.clip(noisy_or(odds, doc, len(rows)), 1e-9, 1)
         pull = np.where(toxic == 1, -(1 - score) / score, 1.0)[doc] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(words, pull[sentence], len(weights)) + 0.3 * weights, pull.sum())
+        slope = np.append(np.bincount(words, pull[sentence], len(weights)) + 0.1 * weights, pull.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.15 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         weights, bias = weights - move[:-1], bias - move[-1]
