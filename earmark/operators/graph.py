@@ -99,32 +99,30 @@ def pagerank(
     return ranks.select(F.col("node").alias(src), "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label every node with the smallest node id in its connected component.
 
-    Label propagation over undirected edges: each round a node takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Rounds are bounded by the graph's diameter.
+    Edges (a, b) are rewired in alternating rounds: first each node's larger
+    neighbours are hung on its smallest one, then its smaller neighbours. The
+    graph shrinks to one star per component after a number of rounds that
+    grows with the logarithm of its size, however long its chains are. The
+    loop ends when a round changes nothing; each round is checkpointed.
     """
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
-    for i in range(max_iter):
-        offered = und.join(labels.select(F.col("n").alias("src"), "label"), "src").groupBy(F.col("dst").alias("n")).agg(
-            F.min("label").alias("_offer")
-        )
-        new = labels.join(offered, "n", "left").select(
-            "n",
-            F.when(F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label")), F.col("_offer")).otherwise(F.col("label")).alias("label"),
-            (F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label"))).alias("_changed"),
-        )
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+        links = both.join(lowest, "a").where((F.col("b") > F.col("a"))).select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+        lowest = links.groupBy("a").agg(F.min("b").alias("_m"))
+        links = links.join(lowest, "a").select(F.when(F.col("b") == F.col("_m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_m").alias("b"))
+        links = links.distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
             break
-    return labels.select(F.col("n").alias(node), "label")
+        state = now
+    roots = links.select(F.col("a").alias(node), F.col("b").alias("_root"))
+    return nodes.select(node).join(roots, node, "left").select(node, F.coalesce("_root", node).alias("label"))
 
 
 def co_occurring_pairs(members: DataFrame, group: Sequence[str], item: str, chunk: int = CHUNK) -> DataFrame:
