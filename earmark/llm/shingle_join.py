@@ -34,6 +34,7 @@ LEAF_DOCS = 128
 LEAF_SHINGLES = 200_000
 FANOUT_BITS = 4
 BITMAP_LONGS = 16
+BROADCAST_PAIRS = 100_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,8 +220,8 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, split: int, same: bool) -
     return total.astype(np.int64)
 
 
-def _linked_pairs(spark: SparkSession, leaves: DataFrame, percent: int) -> DataFrame:
-    """Descend the trees from their roots; returns the surviving pairs of leaves."""
+def _linked_pairs(leaves: DataFrame, percent: int) -> DataFrame:
+    """Descend the trees from their roots; returns the surviving pairs of different leaves."""
     highest = leaves.agg(F.coalesce(F.max("node"), F.lit(0))).first()[0]
     levels = -(-int(highest).bit_length() // FANOUT_BITS)
     light = leaves.select("family", "part", "node", "least", "most", "bits", *_BITS)
@@ -239,6 +240,8 @@ def _linked_pairs(spark: SparkSession, leaves: DataFrame, percent: int) -> DataF
                 & (F.shiftright(f"{side}.node", FANOUT_BITS) == F.col(f"p.{side}_node"))
             )
             joined = pairs.alias("p").join(x, above("x")).join(y, above("y"))
+        if level == 0:
+            ordered = F.struct("x.part", "x.node") < F.struct("y.part", "y.node")
         pairs = joined.where(ordered & _may_link(percent)).select(
             F.col("x.family").alias("family"), F.col("x.part").alias("x_part"), F.col("x.node").alias("x_node"), F.col("y.part").alias("y_part"), F.col("y.node").alias("y_node")
         )
@@ -270,18 +273,24 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     members.write.parquet(f"{folder}/members")
     in_family = plain.join(spark.read.parquet(f"{folder}/members"), F.col("doc_id") == F.col("_member"))
-    in_family.select("family", "doc_id", "copies", "text").mapInArrow(
+    sets = in_family.select("family", "doc_id", "copies", "text").mapInArrow(
         _sets(words), "family long, doc_id long, copies long, n long, signature long, shingles binary"
-    ).write.parquet(f"{folder}/sets")
+    )
     order = ["family", "n", "signature", "doc_id"]
-    spark.read.parquet(f"{folder}/sets").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves, _LEAF_SCHEMA).write.parquet(f"{folder}/leaves")
+    sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves, _LEAF_SCHEMA).write.parquet(f"{folder}/leaves")
 
     leaves = spark.read.parquet(f"{folder}/leaves")
-    pairs = _linked_pairs(spark, leaves, percent)
     side = lambda s: leaves.select(F.col("part").alias(f"{s}_part"), F.col("node").alias(f"{s}_node"), *[F.col(c).alias(f"{s}_{c}") for c in ("docs", "copies", "sizes", "shingles")])
-    same = (F.col("x_part") == F.col("y_part")) & (F.col("x_node") == F.col("y_node"))
-    compared = pairs.withColumn("same", same).join(side("x"), ["x_part", "x_node"]).join(side("y"), ["y_part", "y_node"])
-    compared.mapInArrow(_compare(percent), "a long, b long, links long").write.parquet(f"{folder}/links")
+    # A leaf is compared with itself where it lies; only pairs of different leaves travel.
+    within = side("x").where(F.octet_length("x_docs") > 8).withColumn("same", F.lit(True))
+    _linked_pairs(leaves, percent).hint("rebalance").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    if pairs.count() <= BROADCAST_PAIRS:  # few pairs go to the leaves; beyond that, both are shuffled
+        pairs = F.broadcast(pairs)
+    x, y = pairs.join(side("x"), ["x_part", "x_node"]), pairs.join(side("y"), ["y_part", "y_node"])
+    between = x.join(y, pairs.columns).withColumn("same", F.lit(False))
+    found = [part.mapInArrow(_compare(percent), "a long, b long, links long") for part in (within, between)]
+    found[0].union(found[1]).write.parquet(f"{folder}/links")
 
     links = spark.read.parquet(f"{folder}/links")
     weight = links.groupBy("a").agg(F.sum("links").alias("links"))
