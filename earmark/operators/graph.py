@@ -46,7 +46,7 @@ def pagerank(
     dst: str = "to_track_id",
     weight: str = "transitions",
     damping: float = DAMPING,
-    rel_tol: float = 1e-9,
+    rel_tol: float = 1e-7,
     max_iter: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of the graph ``edges`` (self-loops kept), ranks summing to 1.
@@ -95,8 +95,8 @@ def pagerank(
         previous = new
         ranks = new.drop("_old")
         if moved == 0:
-            break
-    return ranks.select(F.col("node").alias(src), "rank")
+            return ranks.select(F.col("node").alias(src), "rank")
+    raise RuntimeError(f"ranks still move by more than {rel_tol} of themselves after {max_iter} iterations")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:

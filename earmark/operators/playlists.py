@@ -34,27 +34,27 @@ def latest_playlists(playlists: DataFrame) -> DataFrame:
     )
 
 
-def _with_fetch_date(entries: DataFrame) -> DataFrame:
-    """A fetch is all content pages of a playlist fetched on one UTC date."""
-    return entries.withColumn("fetch_date", F.to_date("fetched_at"))
+def _with_fetch_date(rows: DataFrame) -> DataFrame:
+    """A fetch is all content pages of a playlist fetched on one UTC date, even if they are empty."""
+    return rows.withColumn("fetch_date", F.to_date("fetched_at"))
 
 
-def latest_playlist_contents(entries: DataFrame) -> DataFrame:
-    """Entries of each playlist from its latest fetch date only."""
+def latest_playlist_contents(entries: DataFrame, pages: DataFrame) -> DataFrame:
+    """Entries of each playlist from the latest fetch date of its ``pages``; none if it is empty by then."""
     e = _with_fetch_date(entries)
-    latest = e.groupBy("playlist_id").agg(F.max("fetch_date").alias("fetch_date"))
+    latest = _with_fetch_date(pages).groupBy("playlist_id").agg(F.max("fetch_date").alias("fetch_date"))
     kept = e.join(latest, on=["playlist_id", "fetch_date"], how="left_semi")
     return kept.select("playlist_id", "position", "track_id", "track_name", "artist_id", "artist_name", "added_at", "added_by")
 
 
-def playlist_track_changes(entries: DataFrame) -> DataFrame:
+def playlist_track_changes(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """Tracks added or removed between each playlist's two latest fetches.
 
     Compares multisets of track ids, so a track listed twice that is now
     listed once counts as removed once; order and position do not matter.
     """
     e = _with_fetch_date(entries)
-    dates = e.select("playlist_id", "fetch_date").distinct()
+    dates = _with_fetch_date(pages).select("playlist_id", "fetch_date").distinct()
     ranked = dates.withColumn("_rk", F.row_number().over(Window.partitionBy("playlist_id").orderBy(F.col("fetch_date").desc())))
     pair = ranked.where(F.col("_rk") <= 2)
     with_two = pair.groupBy("playlist_id").agg(F.max("_rk").alias("_n")).where(F.col("_n") == 2).select("playlist_id")

@@ -55,6 +55,11 @@ def _text(c: str) -> Column:
     return F.col(f"_r.{c}")
 
 
+def _whole(c: str) -> Column:
+    """A whole number from any numeric text, such as ``50``, ``50.0`` or ``5e1``."""
+    return F.round(_text(c).try_cast("decimal(38,6)")).try_cast("bigint")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when a scan yields fewer partitions than cores.
 
@@ -97,9 +102,9 @@ def parse_audio_features(raw: DataFrame, keep: Sequence[str] = ("loaded_at", "ba
     cols = {"track_id": _text("track_id")}
     for c in doubles:
         cols[c] = _text(c).try_cast("double")
-    cols["musical_key"] = _text("key").try_cast("bigint")
-    cols["mode"] = _text("mode").try_cast("bigint")
-    cols["time_signature"] = _text("time_signature").try_cast("bigint")
+    cols["musical_key"] = _whole("key")
+    cols["mode"] = _whole("mode")
+    cols["time_signature"] = _whole("time_signature")
     return r.select(*[cols[c].alias(c) for c in FEATURE_COLUMNS], *keep)
 
 
@@ -151,9 +156,9 @@ def parse_plays_with_raw(raw: DataFrame) -> DataFrame:
         _text("played_at").try_cast("timestamp").alias("played_at"),
         _text("track_id").alias("track_id"),
         _text("track_name").alias("track_name"),
-        _text("duration_ms").try_cast("bigint").alias("duration_ms"),
+        _whole("duration_ms").alias("duration_ms"),
         _text("explicit").try_cast("boolean").alias("is_explicit"),
-        _text("popularity").try_cast("bigint").alias("popularity"),
+        _whole("popularity").alias("popularity"),
         _text("album_id").alias("album_id"),
         _text("album_name").alias("album_name"),
         _text("artist_id").alias("artist_id"),

@@ -29,7 +29,7 @@ from earmark.operators import sketches as K
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
-from earmark.session import fresh_dir, shared_dir, use_utc, warehouse_root
+from earmark.session import fresh_dir, is_dir, shared_dir, use_utc, warehouse_root
 from earmark.sources import loads as L
 from earmark.sources import pages as P
 from earmark.sources import raw as Raw
@@ -427,30 +427,36 @@ def latest_playlists(spark: SparkSession, root: str) -> DataFrame:
     return PL.latest_playlists(P.playlist_records(tables.playlist_pages(spark, root)))
 
 
+def _playlist_entries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Playlist entries, and the pages that they were fetched with."""
+    pages = tables.playlist_track_pages(spark, root)
+    return P.playlist_track_records(pages), pages
+
+
 def latest_playlist_contents(spark: SparkSession, root: str) -> DataFrame:
     """Each playlist's entries as of its latest fetch."""
     _start(spark)
-    return PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    return PL.latest_playlist_contents(*_playlist_entries(spark, root))
 
 
 def playlist_track_changes(spark: SparkSession, root: str) -> DataFrame:
     """Tracks added or removed between each playlist's two latest fetches."""
     _start(spark)
-    return PL.playlist_track_changes(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    return PL.playlist_track_changes(*_playlist_entries(spark, root))
 
 
 def playlist_listening_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of each playlist its listener plays."""
     _start(spark)
     playlists = PL.latest_playlists(P.playlist_records(tables.playlist_pages(spark, root)))
-    contents = PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    contents = PL.latest_playlist_contents(*_playlist_entries(spark, root))
     return PL.playlist_listening_overlap(playlists, contents, G.stage_plays(tables.play_log(spark, root)))
 
 
 def playlist_mood_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mood mix of each playlist's current entries."""
     _start(spark)
-    contents = PL.latest_playlist_contents(P.playlist_track_records(tables.playlist_track_pages(spark, root)))
+    contents = PL.latest_playlist_contents(*_playlist_entries(spark, root))
     return PL.playlist_mood_profile(contents, E.track_moods(G.stage_audio_features(tables.feature_log(spark, root))))
 
 
@@ -491,7 +497,7 @@ def taste_evolution(spark: SparkSession, root: str) -> DataFrame:
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """The daily job at 2024-04-01 08:00 UTC over the landed pages and logs of ``root``."""
     _start(spark)
-    return D.run_daily(spark, root, f"{warehouse_root(spark)}/daily_run", RUN_TIME, base_logs_root=root)
+    return D.run_daily(spark, root, fresh_dir(spark, "daily_run"), RUN_TIME, base_logs_root=root)
 
 
 # Sketches
@@ -587,7 +593,9 @@ def stream_ingest_plays(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed recently-played page files of ``root`` into a raw play log as a stream."""
     _start(spark)
     run = fresh_dir(spark, "stream_ingest_plays")
-    return ST.stream_ingest_plays(spark, root, f"{run}/log", f"{run}/checkpoint", file_glob="play_pages*.parquet")
+    table = f"{root}/play_pages.parquet"
+    landing, files = (table, None) if is_dir(spark, table) else (root, "play_pages*.parquet")
+    return ST.stream_ingest_plays(spark, landing, f"{run}/log", f"{run}/checkpoint", file_glob=files)
 
 
 # Further histories

@@ -14,7 +14,7 @@ entries AS (
 ),
 latest_contents AS (
   SELECT e.* FROM entries e
-  JOIN (SELECT playlist_id, max(CAST(fetched_at AS DATE)) AS d FROM entries GROUP BY playlist_id) m
+  JOIN (SELECT playlist_id, max(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) AS d FROM playlist_track_pages GROUP BY playlist_id) m
     ON m.playlist_id = e.playlist_id AND CAST(e.fetched_at AS DATE) = m.d
 )
 SELECT * FROM entries

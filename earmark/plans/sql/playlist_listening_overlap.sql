@@ -14,7 +14,7 @@ entries AS (
 ),
 latest_contents AS (
   SELECT e.* FROM entries e
-  JOIN (SELECT playlist_id, max(CAST(fetched_at AS DATE)) AS d FROM entries GROUP BY playlist_id) m
+  JOIN (SELECT playlist_id, max(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) AS d FROM playlist_track_pages GROUP BY playlist_id) m
     ON m.playlist_id = e.playlist_id AND CAST(e.fetched_at AS DATE) = m.d
 )
 , playlist_items AS (
@@ -43,9 +43,9 @@ parsed_plays AS (
     TRY_CAST(json_extract_string(raw_data, '$.played_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS played_at,
     json_extract_string(raw_data, '$.track_id') AS track_id,
     json_extract_string(raw_data, '$.track_name') AS track_name,
-    TRY_CAST(json_extract_string(raw_data, '$.duration_ms') AS BIGINT) AS duration_ms,
+    CAST(round(TRY_CAST(json_extract_string(raw_data, '$.duration_ms') AS DECIMAL(38,6))) AS BIGINT) AS duration_ms,
     TRY_CAST(json_extract_string(raw_data, '$.explicit') AS BOOLEAN) AS is_explicit,
-    TRY_CAST(json_extract_string(raw_data, '$.popularity') AS BIGINT) AS popularity,
+    CAST(round(TRY_CAST(json_extract_string(raw_data, '$.popularity') AS DECIMAL(38,6))) AS BIGINT) AS popularity,
     json_extract_string(raw_data, '$.album_id') AS album_id,
     json_extract_string(raw_data, '$.album_name') AS album_name,
     json_extract_string(raw_data, '$.artist_id') AS artist_id,
@@ -68,16 +68,16 @@ parsed_features AS (
     json_extract_string(raw_data, '$.track_id') AS track_id,
     TRY_CAST(json_extract_string(raw_data, '$.danceability') AS DOUBLE) AS danceability,
     TRY_CAST(json_extract_string(raw_data, '$.energy') AS DOUBLE) AS energy,
-    TRY_CAST(json_extract_string(raw_data, '$.key') AS BIGINT) AS musical_key,
+    CAST(round(TRY_CAST(json_extract_string(raw_data, '$.key') AS DECIMAL(38,6))) AS BIGINT) AS musical_key,
     TRY_CAST(json_extract_string(raw_data, '$.loudness') AS DOUBLE) AS loudness,
-    TRY_CAST(json_extract_string(raw_data, '$.mode') AS BIGINT) AS mode,
+    CAST(round(TRY_CAST(json_extract_string(raw_data, '$.mode') AS DECIMAL(38,6))) AS BIGINT) AS mode,
     TRY_CAST(json_extract_string(raw_data, '$.speechiness') AS DOUBLE) AS speechiness,
     TRY_CAST(json_extract_string(raw_data, '$.acousticness') AS DOUBLE) AS acousticness,
     TRY_CAST(json_extract_string(raw_data, '$.instrumentalness') AS DOUBLE) AS instrumentalness,
     TRY_CAST(json_extract_string(raw_data, '$.liveness') AS DOUBLE) AS liveness,
     TRY_CAST(json_extract_string(raw_data, '$.valence') AS DOUBLE) AS valence,
     TRY_CAST(json_extract_string(raw_data, '$.tempo') AS DOUBLE) AS tempo,
-    TRY_CAST(json_extract_string(raw_data, '$.time_signature') AS BIGINT) AS time_signature,
+    CAST(round(TRY_CAST(json_extract_string(raw_data, '$.time_signature') AS DECIMAL(38,6))) AS BIGINT) AS time_signature,
     loaded_at AT TIME ZONE 'UTC' AS loaded_at,
     batch_id,
     raw_data

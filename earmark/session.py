@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,13 +18,13 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints, shared by all executors.
 
-    It is read from the session. Only when nothing is configured (a local run
-    or a test) is a private folder created and registered.
+    It is read from the session. Only when nothing is configured is a folder
+    below Spark's warehouse, which executors share as well, registered for it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="earmark-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.conf.set(CHECKPOINT_CONF, configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
@@ -63,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     if not path_exists(spark, path):
@@ -80,6 +86,7 @@ __all__ = [
     "warehouse_root",
     "fresh_dir",
     "path_exists",
+    "is_dir",
     "list_dirs",
     "local_path",
 ]
