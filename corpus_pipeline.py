@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earmark.llm import decontamination, exact_dedup, packing, shingle_join, toxicity
+from earmark.llm.storage import saved
 from earmark.llm.tokens import default_tokenizer
 from earmark.session import fresh_dir
 
@@ -54,6 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = fresh_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = saved(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs

@@ -232,7 +232,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all its columns and without the documents that hold a benchmark passage."""
     leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "leftanti")
+    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "leftanti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all its columns and one document (the largest id) of each group of equal texts."""
     dropped = mark_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "leftanti")
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "leftanti")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def fit(docs: DataFrame, docs_per_language: int = FIT_DOCS_PER_LANGUAGE) -> Lang
 
     Rows without a language are left out; without any other, there is no model.
     """
-    known = docs.where(F.col("lang").isNotNull())
+    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
     sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     drawn = known.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(share < docs_per_language / F.col("_n"))

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earmark.llm.storage import saved
 from earmark.llm.tokens import default_tokenizer, piece_cache
 from earmark.session import fresh_dir
 
@@ -116,10 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW_
     spark = docs.sparkSession
     folder = fresh_dir(spark, "packing")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    plain.mapInArrow(_encode(tokenizer, end_id), "doc_id long, source string, part int, start long, ids binary").write.option(
-        "compression", "zstd"
-    ).parquet(f"{folder}/ids")
-    encoded = spark.read.parquet(f"{folder}/ids")
+    encoded = saved(plain.mapInArrow(_encode(tokenizer, end_id), "doc_id long, source string, part int, start long, ids binary"), f"{folder}/ids")
 
     parts = encoded.groupBy("source", "part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("_n"))
     before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -135,9 +133,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW_
 
     sources = sources.withColumn("_in_queue", before(Window.partitionBy("queue").orderBy("source"))).select(F.col("source").alias("_s"), "queue", "_in_queue")
     places = parts.join(sources, F.col("source").eqNullSafe(F.col("_s")))
-    places.select("_s", F.col("part").alias("_p"), "queue", (F.col("_in_source") + F.col("_in_queue")).alias("_before")).write.parquet(f"{folder}/places")
-    # Read back from files, so that Spark knows the size and broadcasts only a small table.
-    placed = encoded.join(spark.read.parquet(f"{folder}/places"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("part") == F.col("_p")))
+    places = places.select("_s", F.col("part").alias("_p"), "queue", (F.col("_in_source") + F.col("_in_queue")).alias("_before"))
+    placed = encoded.join(saved(places, f"{folder}/places"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("part") == F.col("_p")))
     return placed.select("doc_id", "queue", (F.col("start") + F.col("_before")).alias("start"), "ids").mapInArrow(_cut(robin), PIECE_SCHEMA)
 
 

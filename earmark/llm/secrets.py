@@ -150,7 +150,9 @@ def fit(docs: DataFrame, most: int = FIT_LINES, steps: int = 40) -> Field | None
     lines = docs.where(hint).select("doc_id", share.alias("digits"), F.explode(F.split(text, "\n")).alias("line")).where(F.length("line") <= LONGEST_FIT_LINE)
     drawn = lines.withColumn("_held", F.col("line").rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"))
     key = F.xxhash64("doc_id", "line")
-    rows = [r for held in (True, False) for r in drawn.where(F.col("_held") == held).orderBy(key).limit(most).collect()]
+    # A line that names a secret without matching a pattern may hold one, so it is no example of either kind.
+    plain = ~F.lower("line").rlike("password|passwd|secret|token|api_?key|akia") & ~F.col("_held")
+    rows = [r for kind in (F.col("_held"), plain) for r in drawn.where(kind).orderBy(key).limit(most).collect()]
     texts = [r["line"] for r in rows]
     coded = [t.encode() for t in texts]
     found, starts, _, line = features(np.frombuffer(b"".join(coded), np.uint8), np.cumsum([0, *map(len, coded)]), np.array([r["digits"] for r in rows]))

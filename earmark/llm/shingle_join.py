@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.llm.storage import saved
 from earmark.llm.texts import LOWER_VALUES, NOT_SPACE, mix, running_sums, span_keys, text_chunks, word_spans
 from earmark.operators.graph import connected_components
 from earmark.session import fresh_dir
@@ -255,44 +256,35 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``words`` words are shared. Null and empty texts have no shingles and no
     links. Equal texts link; a repeated row links to its twin.
     """
-    spark = docs.sparkSession
-    folder = fresh_dir(spark, "shingle-join")
+    folder = fresh_dir(docs.sparkSession, "shingle-join")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    plain.mapInArrow(_summaries(words, percent), "doc_id long, n_shingles long, set_key long, parts array<long>").write.parquet(f"{folder}/summaries")
-    summaries = spark.read.parquet(f"{folder}/summaries")
+    summaries = saved(plain.mapInArrow(_summaries(words, percent), "doc_id long, n_shingles long, set_key long, parts array<long>"), f"{folder}/summaries")
     distinct = summaries.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
     texts = summaries.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "leftsemi").select("doc_id", F.explode("parts").alias("part"))
     shared = texts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where(F.col("b") < F.col("_last")).select("part", "b")
-    related = texts.join(shared, "part").select(F.col("doc_id").alias("a"), "b").distinct()
-    related.write.parquet(f"{folder}/related")
-    related = spark.read.parquet(f"{folder}/related")
+    related = saved(texts.join(shared, "part").select(F.col("doc_id").alias("a"), "b").distinct(), f"{folder}/related")
     families = connected_components(related.select(F.col("a").alias("node")).distinct(), related)
     members = families.select(F.col("node").alias("_member"), F.col("label").alias("family")).join(
         distinct.select(F.col("first_id").alias("_member"), "copies"), "_member"
     )
-    members.write.parquet(f"{folder}/members")
-    in_family = plain.join(spark.read.parquet(f"{folder}/members"), F.col("doc_id") == F.col("_member"))
+    in_family = plain.join(saved(members, f"{folder}/members"), F.col("doc_id") == F.col("_member"))
     sets = in_family.select("family", "doc_id", "copies", "text").mapInArrow(
         _sets(words), "family long, doc_id long, copies long, n long, signature long, shingles binary"
     )
     order = ["family", "n", "signature", "doc_id"]
-    sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves, _LEAF_SCHEMA).write.parquet(f"{folder}/leaves")
-
-    leaves = spark.read.parquet(f"{folder}/leaves")
+    leaves = saved(sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves, _LEAF_SCHEMA), f"{folder}/leaves")
     side = lambda s: leaves.select(F.col("part").alias(f"{s}_part"), F.col("node").alias(f"{s}_node"), *[F.col(c).alias(f"{s}_{c}") for c in ("docs", "copies", "sizes", "shingles")])
     # A leaf is compared with itself where it lies; only pairs of different leaves travel.
     within = side("x").where(F.octet_length("x_docs") > 8).withColumn("same", F.lit(True))
-    _linked_pairs(leaves, percent).hint("rebalance").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs = saved(_linked_pairs(leaves, percent).hint("rebalance"), f"{folder}/pairs")
     if pairs.count() <= BROADCAST_PAIRS:  # few pairs go to the leaves; beyond that, both are shuffled
         pairs = F.broadcast(pairs)
     x, y = pairs.join(side("x"), ["x_part", "x_node"]), pairs.join(side("y"), ["y_part", "y_node"])
     between = x.join(y, pairs.columns).withColumn("same", F.lit(False))
     found = [part.mapInArrow(_compare(percent), "a long, b long, links long") for part in (within, between)]
-    found[0].union(found[1]).write.parquet(f"{folder}/links")
+    links = saved(found[0].union(found[1]), f"{folder}/links")
 
-    links = spark.read.parquet(f"{folder}/links")
     weight = links.groupBy("a").agg(F.sum("links").alias("links"))
     components = connected_components(weight.select(F.col("a").alias("node")), links.select("a", "b")).join(weight.withColumnRenamed("a", "node"), "node")
     classes = distinct.join(components, F.col("first_id") == F.col("node"), "left").select(
@@ -306,7 +298,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with all its columns and one document (the smallest id) of each component."""
     others = link_documents(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "leftanti")
+    return docs.join(others, docs["doc_id"] == others["_copy"], "leftanti")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -161,4 +161,4 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with all its columns and without the documents that score 0.5 or more."""
     bad = score_documents(docs, model).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(bad, F.col("doc_id") == F.col("_toxic"), "leftanti")
+    return docs.join(bad, docs["doc_id"] == bad["_toxic"], "leftanti")
