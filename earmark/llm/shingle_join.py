@@ -70,12 +70,9 @@ def _sequence(keys: np.ndarray) -> int:
 
 
 def _parts(size: np.ndarray, percent: int) -> np.ndarray:
-    """Number of parts for a pair whose larger set has ``size`` shingles: a power of two above all differences.
-
-    A quarter more than needed, as some parts of a set stay empty.
-    """
+    """Number of parts for a pair whose larger set has ``size`` shingles: a power of two above all differences."""
     differ = (100 - percent) * 2 * size // (100 + percent)
-    return 1 << np.ceil(np.log2(1.25 * (differ + 1))).astype(np.int64)
+    return 1 << np.ceil(np.log2(differ + 1)).astype(np.int64)
 
 
 def _part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list[np.ndarray]:
