@@ -88,7 +88,8 @@ def _part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list[n
         for parts in {int(low[i]), int(high[i])} if differ[i] else ():
             part = (own >> np.uint64(65 - parts.bit_length())).astype(np.int64) if parts > 1 else np.zeros(len(own), np.int64)
             begin = np.flatnonzero(np.diff(part, prepend=-1))
-            keys.append(mix(np.add.reduceat(own, begin) + mix(part[begin].astype(np.uint64) + np.uint64(parts))))
+            filled = mix(np.add.reduceat(own, begin) + mix(part[begin].astype(np.uint64) + np.uint64(parts)))
+            keys.append(filled[: differ[i] + 1])  # one of these is in common: a pair differs in fewer parts
             if len(begin) <= differ[i]:  # the part in common may be an empty one
                 keys.append(mix(mix(np.setdiff1d(np.arange(parts), part).astype(np.uint64)) + np.uint64(parts)))
         result.append(np.concatenate(keys) if keys else np.zeros(0, np.uint64))
