@@ -21,22 +21,14 @@ CHECKPOINT_EVERY = 5
 CHUNK = 512
 
 
-def track_transitions(sessionized: DataFrame, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
+def track_transitions(sessionized: DataFrame) -> DataFrame:
     """Counts of one track directly followed by another in the same session.
 
-    Consecutive plays are paired by an equi-join on (listener, session,
-    position) against the same rows shifted by one position, so no session,
-    however long, has to fit in one task.
+    ``sessionized`` holds ``prev_track_id``, which sessionizing adds on request.
     """
-    cur = sessionized.select(*keys, "session_id", "play_pos", F.col("track_id").alias("from_track_id"))
-    nxt = sessionized.select(
-        *keys, "session_id", (F.col("play_pos") - F.lit(1)).alias("play_pos"), F.col("track_id").alias("to_track_id")
-    )
-    pairs = cur.join(nxt, [*keys, "session_id", "play_pos"])
-    return (
-        pairs.where(F.col("from_track_id").isNotNull() & F.col("to_track_id").isNotNull())
-        .groupBy("from_track_id", "to_track_id")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+    follows = sessionized.where((F.col("is_new_session") == 0) & F.col("prev_track_id").isNotNull() & F.col("track_id").isNotNull())
+    return follows.groupBy(F.col("prev_track_id").alias("from_track_id"), F.col("track_id").alias("to_track_id")).agg(
+        F.count(F.lit(1)).alias("transitions")
     )
 
 
@@ -167,13 +159,12 @@ def artist_communities(sessionized: DataFrame, min_sessions: int = 3, keys: Sequ
 def mood_transitions(sessionized: DataFrame, keys: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Per listener, how often one play's mood is followed by another's in the same session.
 
-    Consecutive plays are paired by position as in :func:`track_transitions`;
+    ``sessionized`` holds ``prev_mood``, which sessionizing adds on request;
     share is the fraction of the listener's transitions leaving ``from_mood``
     that go to ``to_mood``.
     """
-    cur = sessionized.select(*keys, "session_id", "play_pos", F.col("mood").alias("from_mood"))
-    nxt = sessionized.select(*keys, "session_id", (F.col("play_pos") - F.lit(1)).alias("play_pos"), F.col("mood").alias("to_mood"))
-    counts = cur.join(nxt, [*keys, "session_id", "play_pos"]).groupBy(*keys, "from_mood", "to_mood").agg(
+    follows = sessionized.where(F.col("is_new_session") == 0)
+    counts = follows.groupBy(*keys, F.col("prev_mood").alias("from_mood"), F.col("mood").alias("to_mood")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
     leaving = F.sum("transitions").over(Window.partitionBy(*keys, "from_mood"))

@@ -60,20 +60,21 @@ def _whole(c: str) -> Column:
     return F.round(_text(c).try_cast("decimal(38,6)")).try_cast("bigint")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than cores.
-
-    JSON parsing is the costliest per-row step. A large log arrives in many
-    splits and is left alone; a log stored as one small file would
-    otherwise be parsed by one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash of the record text: deterministic on retry, no sort needed.
-        return df.repartition(cores, F.xxhash64("raw_data"))
-    return df
+def _play_columns() -> dict[str, Column]:
+    """Typed columns of a play record parsed into ``_r``."""
+    return {
+        "played_at_text": _text("played_at"),
+        "played_at": _text("played_at").try_cast("timestamp"),
+        "track_id": _text("track_id"),
+        "track_name": _text("track_name"),
+        "duration_ms": _whole("duration_ms"),
+        "is_explicit": _text("explicit").try_cast("boolean"),
+        "popularity": _whole("popularity"),
+        "album_id": _text("album_id"),
+        "album_name": _text("album_name"),
+        "artist_id": _text("artist_id"),
+        "artist_name": _text("artist_name"),
+    }
 
 
 def parse_plays(raw: DataFrame) -> DataFrame:
@@ -96,7 +97,6 @@ def parse_audio_features(raw: DataFrame, keep: Sequence[str] = ("loaded_at", "ba
 
     The record's own duration_ms and extracted_at are dropped.
     """
-    # One row per track load: far smaller than the play log, so not spread.
     r = raw.select(*keep, F.from_json(F.col("raw_data"), FEATURE_RECORD_TEXT).alias("_r"))
     doubles = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo"]
     cols = {"track_id": _text("track_id")}
@@ -130,43 +130,35 @@ def stage_plays(raw: DataFrame) -> DataFrame:
     Ties on loaded_at go to the greatest batch_id, then the greatest raw text
     (byte order), so exact repeats collapse to one row and reloading a batch
     changes nothing. Two spellings of one instant stay two plays.
+
+    Only the key is parsed before the dedup. The record's text travels with it
+    (it breaks ties), and the other columns are read from the rows that stay.
     """
-    return stage_parsed_plays(parse_plays_with_raw(raw))
+    typed = _play_columns()
+    key = ("played_at_text", "played_at", "track_id")
+    record = F.from_json(F.col("raw_data"), PLAY_RECORD_TEXT).alias("_r")
+    keyed = raw.select("listener_id", "loaded_at", "batch_id", "raw_data", record).select(
+        "listener_id", "loaded_at", "batch_id", "raw_data", *[typed[c].alias(c) for c in key]
+    )
+    kept = _latest_plays(keyed).select("*", record)
+    return kept.select(*[typed[c].alias(c) if c in typed and c not in key else c for c in PARSED_PLAY_COLUMNS if c != "batch_id"])
+
+
+def _latest_plays(parsed: DataFrame) -> DataFrame:
+    # played_at follows from its text. As part of the key it lets Spark move a filter on the period below the dedup.
+    return latest_per_key(parsed, (*PLAY_KEY, "played_at"), latest_load())
 
 
 def stage_parsed_plays(parsed: DataFrame) -> DataFrame:
     """:func:`stage_plays` over rows already parsed by :func:`parse_plays_with_raw`."""
-    # raw_data is only a tie-break; carry it through the dedup, then drop it.
-    kept = latest_per_key(parsed, PLAY_KEY, latest_load())
-    return kept.select(*[c for c in PARSED_PLAY_COLUMNS if c != "batch_id"])
+    return _latest_plays(parsed).select(*[c for c in PARSED_PLAY_COLUMNS if c != "batch_id"])
 
 
 def parse_plays_with_raw(raw: DataFrame) -> DataFrame:
     """:func:`parse_plays` plus the raw record text, for tie-breaking."""
-    r = spread(raw).select(
-        "listener_id",
-        "loaded_at",
-        "batch_id",
-        "raw_data",
-        F.from_json(F.col("raw_data"), PLAY_RECORD_TEXT).alias("_r"),
-    )
-    return r.select(
-        F.col("listener_id"),
-        _text("played_at").alias("played_at_text"),
-        _text("played_at").try_cast("timestamp").alias("played_at"),
-        _text("track_id").alias("track_id"),
-        _text("track_name").alias("track_name"),
-        _whole("duration_ms").alias("duration_ms"),
-        _text("explicit").try_cast("boolean").alias("is_explicit"),
-        _whole("popularity").alias("popularity"),
-        _text("album_id").alias("album_id"),
-        _text("album_name").alias("album_name"),
-        _text("artist_id").alias("artist_id"),
-        _text("artist_name").alias("artist_name"),
-        F.col("loaded_at"),
-        F.col("batch_id"),
-        F.col("raw_data"),
-    )
+    loaded = ("loaded_at", "batch_id", "raw_data")
+    r = raw.select("listener_id", *loaded, F.from_json(F.col("raw_data"), PLAY_RECORD_TEXT).alias("_r"))
+    return r.select("listener_id", *[column.alias(name) for name, column in _play_columns().items()], *loaded)
 
 
 def stage_audio_features(raw: DataFrame) -> DataFrame:

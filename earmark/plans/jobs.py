@@ -121,11 +121,18 @@ def build_fct_listening_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 # Sessions
 
+SESSION_COLUMNS = ("listener_id", "played_at_text", "played_at", "track_id")
+
+
+def _session_plays(spark: SparkSession, root: str, *columns: str, previous: tuple[str, ...] = ()) -> DataFrame:
+    """Staged plays with their sessions, and no more columns than named."""
+    return S.sessionize(G.stage_plays(tables.play_log(spark, root)).select(*SESSION_COLUMNS, *columns), previous=previous)
+
 
 def sessionize_plays(spark: SparkSession, root: str) -> DataFrame:
     """Every enriched play with its previous play time, new-session flag and session id."""
     _start(spark)
-    s = S.sessionize(enriched(spark, root))
+    s = _session_plays(spark, root)
     return s.select("listener_id", "played_at_text", "track_id", "played_at", "prev_played_at", "is_new_session", "session_id")
 
 
@@ -204,8 +211,9 @@ def library_totals(spark: SparkSession, root: str) -> DataFrame:
     """Headline totals per listener."""
     _start(spark)
     # Read by both the totals and the sessions: computed once.
-    e = enriched(spark, root).checkpoint()
-    return R.library_totals(e, S.fct_listening_sessions(e))
+    plays = G.stage_plays(tables.play_log(spark, root)).select(*SESSION_COLUMNS, "artist_id", "duration_ms").checkpoint()
+    # Each session has one play that opens it.
+    return R.library_totals(plays, S.sessionize(plays.select(*SESSION_COLUMNS)).where(F.col("is_new_session") == 1))
 
 
 def top_artists_in_period(spark: SparkSession, root: str) -> DataFrame:
@@ -536,27 +544,23 @@ def sampled_plays(spark: SparkSession, root: str) -> DataFrame:
 # Graphs
 
 
-def _sessionized(spark: SparkSession, root: str) -> DataFrame:
-    return S.sessionize(enriched(spark, root))
-
-
 def track_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of direct track-to-track transitions within sessions."""
     _start(spark)
-    return GR.track_transitions(_sessionized(spark, root))
+    return GR.track_transitions(_session_plays(spark, root, previous=("track_id",)))
 
 
 def track_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of tracks in the transition graph."""
     _start(spark)
-    transitions = GR.track_transitions(_sessionized(spark, root)).checkpoint()
+    transitions = GR.track_transitions(_session_plays(spark, root, previous=("track_id",))).checkpoint()
     return GR.pagerank(transitions).withColumnRenamed("from_track_id", "track_id")
 
 
 def artist_communities(spark: SparkSession, root: str) -> DataFrame:
     """Connected communities of artists played together in at least three sessions."""
     _start(spark)
-    return GR.artist_communities(_sessionized(spark, root))
+    return GR.artist_communities(_session_plays(spark, root, "artist_id"))
 
 
 # Genres and models
@@ -616,7 +620,8 @@ def artist_profile_history(spark: SparkSession, root: str) -> DataFrame:
 def mood_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often each mood follows another within a listener's sessions."""
     _start(spark)
-    return GR.mood_transitions(_sessionized(spark, root))
+    plays = enriched(spark, root).select(*SESSION_COLUMNS, "mood")
+    return GR.mood_transitions(S.sessionize(plays, previous=("mood",)))
 
 
 def listening_clock(spark: SparkSession, root: str) -> DataFrame:

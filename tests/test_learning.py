@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from earmark.operators import learning as ML
 from earmark.plans import jobs
+from tests.conftest import data_root
 
 
-def test_mood_model_beats_or_matches_majority_guess(spark, sf001):
-    features = jobs.stage_audio_features(spark, sf001)
-    accuracy, baseline = ML.mood_model_accuracy(features)
-    assert 0.0 <= accuracy <= 1.0
-    assert accuracy >= baseline - 0.05
+def test_mood_model_beats_the_majority_guess(spark):
+    # The largest tables: about a thousand held-out tracks.
+    accuracy, baseline = ML.mood_model_accuracy(jobs.stage_audio_features(spark, data_root("sf0.1")))
+    assert accuracy > baseline + 0.05
 
 
 def test_mood_predictions_cover_tracks_missing_valence_or_energy(spark, sf001):

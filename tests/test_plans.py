@@ -44,3 +44,9 @@ def test_raw_log_scan_reads_only_needed_columns(spark, sf0001):
 def test_latest_load_dedup_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.stage_plays(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["top_artists_in_period", "top_tracks_in_period", "recent_plays"])
+def test_period_is_filtered_before_the_dedup(spark, sf0001, name):
+    below = _plan(getattr(jobs, name)(spark, sf0001)).split("WindowGroupLimit")[-1]
+    assert "Filter" in below and "2024-03-" in below
