@@ -103,61 +103,70 @@ def _summaries(words: int, percent: int):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
             keys = _part_keys(shingles, bounds, percent)
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+            least = np.append(shingles, np.uint64(0))[bounds[:-1]] >> np.uint64(1)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
+                    pa.array(least.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "set_key", "parts"],
+                ["doc_id", "n_shingles", "set_key", "signature", "parts"],
             )
 
     return summarise
 
 
-def _sets(words: int):
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches):
-            shingles, bounds = shingle_sets(data, offsets, words)
-            own = [shingles[a:b] for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("family"), rows.column("doc_id"), rows.column("copies"), pa.array(np.diff(bounds), pa.int64()),
-                 pa.array([int(s[0]) >> 1 for s in own], pa.int64()), pa.array([s.tobytes() for s in own], pa.binary())],
-                ["family", "doc_id", "copies", "n", "signature", "shingles"],
-            )
+_BITS = [f"b{k}" for k in range(BITMAP_LONGS)]
+_SETS = ["docs", "copies", "sizes", "names", "steps"]
+_LEAF_SCHEMA = ", ".join(
+    [f"{c} long" for c in ("family", "part", "node", "least", "most", "bits")] + [f"{c} binary" for c in _SETS] + [f"{b} long" for b in _BITS]
+)
 
-    return sets
 
+def _leaf(family: int, part: int, number: int, held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    """One leaf of (doc_id, copies, set) rows.
 
-_BITS = [f"b{k}" for k in range(BITMAP_LONGS)]
-_LEAF_SCHEMA = "family long, part long, node long, least long, most long, bits long, docs binary, copies binary, sizes binary, shingles binary, " + ", ".join(f"{b} long" for b in _BITS)
-
-
-def _leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows in order into leaves of one family each, numbered within the task."""
-    part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
-
-    def leaf() -> pa.RecordBatch:
-        sets = [np.frombuffer(r["shingles"], np.uint64) for r in held]
-        bitmap, fewest = np.zeros(64 * BITMAP_LONGS, np.uint8), 64 * BITMAP_LONGS
-        for own in sets:  # a quarter of all shingles, so that the bitmaps of many sets stay sparse
-            bits = np.unique(own[own & np.uint64(3) == 0] >> np.uint64(2) & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64)
-            bitmap[bits], fewest = 1, min(fewest, len(bits))
-        row = {
-            "family": held[0]["family"], "part": part, "node": number, "least": min(r["n"] for r in held), "most": max(r["n"] for r in held), "bits": fewest,
-            "docs": np.array([r["doc_id"] for r in held], np.int64).tobytes(), "copies": np.array([r["copies"] for r in held], np.int64).tobytes(),
-            "sizes": np.array([r["n"] for r in held], np.int64).tobytes(), "shingles": b"".join(r["shingles"] for r in held),
-        }
-        return pa.RecordBatch.from_pylist([row | dict(zip(_BITS, np.packbits(bitmap).view(np.int64).tolist()))], _ARROW_LEAF)
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and (row["family"] != held[0]["family"] or len(held) == LEAF_DOCS or size + row["n"] > LEAF_SHINGLES):
-                yield leaf()
-                number, held, size = number + 1, [], 0
-            held.append(row)
-            size += row["n"]
-    if held:
-        yield leaf()
+    A shingle is written once in ``names``, however many sets hold it. The sets
+    are positions there, as steps from one to the next, which compress well.
+    """
+    docs, copies, sets = zip(*held)
+    bitmap, fewest = np.zeros(64 * BITMAP_LONGS, np.uint8), 64 * BITMAP_LONGS
+    for own in sets:  # a quarter of all shingles, so that the bitmaps of many sets stay sparse
+        bits = np.unique(own[own & np.uint64(3) == 0] >> np.uint64(2) & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64)
+        bitmap[bits], fewest = 1, min(fewest, len(bits))
+    sizes = np.array([len(s) for s in sets], np.int64)
+    names, position = np.unique(np.concatenate(sets), return_inverse=True)
+    row = {
+        "family": family, "part": part, "node": number, "least": int(sizes.min()), "most": int(sizes.max()), "bits": fewest,
+        "docs": np.array(docs, np.int64).tobytes(), "copies": np.array(copies, np.int64).tobytes(), "sizes": sizes.tobytes(),
+        "names": names.tobytes(), "steps": np.diff(position, prepend=0).astype(np.int32).tobytes(),
+    }
+    return pa.RecordBatch.from_pylist([row | dict(zip(_BITS, np.packbits(bitmap).view(np.int64).tolist()))], _ARROW_LEAF)
+
+
+def _leaf_shingles(names: bytes, steps: bytes) -> np.ndarray:
+    """The sets of a leaf, one after the other."""
+    return np.frombuffer(names, np.uint64)[np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64)]
+
+
+def _leaves(words: int):
+    """Cut documents in order into leaves of one family each, numbered within the task."""
+
+    def leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, held, size, current = TaskContext.get().partitionId(), 0, [], 0, None
+        for rows, data, offsets in text_chunks(batches):
+            shingles, bounds = shingle_sets(data, offsets, words)
+            columns = [rows.column(c).to_pylist() for c in ("family", "doc_id", "copies")]
+            for family, doc, copies, a, b in zip(*columns, bounds, bounds[1:]):
+                if held and (family != current or len(held) == LEAF_DOCS or size + b - a > LEAF_SHINGLES):
+                    yield _leaf(current, part, number, held)
+                    number, held, size = number + 1, [], 0
+                current = family
+                held.append((doc, copies, shingles[a:b]))
+                size += b - a
+        if held:
+            yield _leaf(current, part, number, held)
+
+    return leaves
 
 
 _ARROW_LEAF = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in _LEAF_SCHEMA.split(", ")])
@@ -180,7 +189,7 @@ def _compare(percent: int):
                 same = row["same"]
                 sides = ("x",) if same else ("x", "y")
                 docs, copies, sizes = (np.concatenate([np.frombuffer(row[f"{s}_{c}"], np.int64) for s in sides]) for c in ("docs", "copies", "sizes"))
-                shingles = np.concatenate([np.frombuffer(row[f"{s}_shingles"], np.uint64) for s in sides])
+                shingles = np.concatenate([_leaf_shingles(row[f"{s}_names"], row[f"{s}_steps"]) for s in sides])
                 split = len(docs) if same else len(row["x_docs"]) // 8
                 overlap = _overlaps(shingles, sizes, split, same)
                 left, right = sizes[:split], sizes if same else sizes[split:]
@@ -256,23 +265,23 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     folder = fresh_dir(docs.sparkSession, "shingle-join")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = saved(plain.mapInArrow(_summaries(words, percent), "doc_id long, n_shingles long, set_key long, parts array<long>"), f"{folder}/summaries")
-    distinct = summaries.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    summaries = saved(plain.mapInArrow(_summaries(words, percent), "doc_id long, n_shingles long, set_key long, signature long, parts array<long>"), f"{folder}/summaries")
+    distinct = summaries.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("signature").alias("signature")
+    )
 
     texts = summaries.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "leftsemi").select("doc_id", F.explode("parts").alias("part"))
     shared = texts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where(F.col("b") < F.col("_last")).select("part", "b")
     related = saved(texts.join(shared, "part").select(F.col("doc_id").alias("a"), "b").distinct(), f"{folder}/related")
     families = connected_components(related.select(F.col("a").alias("node")).distinct(), related)
     members = families.select(F.col("node").alias("_member"), F.col("label").alias("family")).join(
-        distinct.select(F.col("first_id").alias("_member"), "copies"), "_member"
-    )
-    in_family = plain.join(saved(members, f"{folder}/members"), F.col("doc_id") == F.col("_member"))
-    sets = in_family.select("family", "doc_id", "copies", "text").mapInArrow(
-        _sets(words), "family long, doc_id long, copies long, n long, signature long, shingles binary"
+        distinct.select(F.col("first_id").alias("_member"), F.col("n_shingles").alias("n"), "signature", "copies"), "_member"
     )
+    # Texts travel, not their sets, which are larger.
+    in_family = plain.join(saved(members, f"{folder}/members"), F.col("doc_id") == F.col("_member")).drop("_member")
     order = ["family", "n", "signature", "doc_id"]
-    leaves = saved(sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves, _LEAF_SCHEMA), f"{folder}/leaves")
-    side = lambda s: leaves.select(F.col("part").alias(f"{s}_part"), F.col("node").alias(f"{s}_node"), *[F.col(c).alias(f"{s}_{c}") for c in ("docs", "copies", "sizes", "shingles")])
+    leaves = saved(in_family.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves(words), _LEAF_SCHEMA), f"{folder}/leaves")
+    side = lambda s: leaves.select(F.col("part").alias(f"{s}_part"), F.col("node").alias(f"{s}_node"), *[F.col(c).alias(f"{s}_{c}") for c in _SETS])
     # A leaf is compared with itself where it lies; only pairs of different leaves travel.
     within = side("x").where(F.octet_length("x_docs") > 8).withColumn("same", F.lit(True))
     pairs = saved(_linked_pairs(leaves, percent).hint("rebalance"), f"{folder}/pairs")
@@ -288,7 +297,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = distinct.join(components, F.col("first_id") == F.col("node"), "left").select(
         "n_shingles", "set_key", F.coalesce("label", "first_id").alias("_component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links")
     )
-    return summaries.drop("parts").join(classes, ["n_shingles", "set_key"], "left").select(
+    return summaries.drop("parts", "signature").join(classes, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"), F.coalesce("_links", F.lit(0)).alias("n_links")
     )
 
