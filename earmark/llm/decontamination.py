@@ -2,8 +2,13 @@
 
 Terms are pairs of neighbouring words. A randomised singular value decomposition of
 the benchmark passages' TF-IDF matrix gives every term a short latent vector. Windows
-of every document are summed up in that space and compared with all passages;
-likely pairs are then settled on the words themselves: by the longest common
+of every document are summed up in that space and compared with all passages.
+
+A word changed here and there breaks most pairs of neighbours. Windows are therefore
+also searched for each passage's rarest words: so many of them that a window without
+a few can't hold enough of the passage. No window that could count is passed over.
+
+Pairs found in either way are settled on the words themselves: by the longest common
 subsequence with the passage, and for paraphrases by whether its answer is there.
 """
 
@@ -29,6 +34,8 @@ BLOCK_PASSAGES = 5_000
 SIMILARITY = 0.5
 COPIED = 0.8
 PARAPHRASED = 0.6
+# A window is looked at if it holds so many of a passage's rare words; more of them must then count as rare.
+RARE_WORDS = 4
 _SEEN_BITS = 22
 _ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
@@ -67,14 +74,66 @@ class Passage:
     answer: np.ndarray
 
 
+@dataclass(frozen=True)
+class RareWords:
+    """The rarest words of each passage: sorted words, and the passages that each leads to."""
+
+    words: np.ndarray
+    begin: np.ndarray
+    passages: np.ndarray
+    needed: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, passages: list[Passage], frequency: np.ndarray) -> RareWords:
+        """Choose so many words that ``needed`` of them are left in any copy that counts."""
+        chosen, needed = [], []
+        for passage in passages:
+            words, times = np.unique(passage.words, return_counts=True)
+            order = np.argsort(frequency[_hashed(words)], kind="stable")
+            least = math.ceil(PARAPHRASED * len(passage.words) - 1e-9)
+            needed.append(min(RARE_WORDS, least))
+            enough = np.searchsorted(np.cumsum(times[order]), len(passage.words) - least + needed[-1])
+            chosen.append(words[order[: enough + 1]])
+        words, owner = np.concatenate(chosen), np.repeat(np.arange(len(passages)), [len(c) for c in chosen])
+        order = np.argsort(words, kind="stable")
+        words, begin = np.unique(words[order], return_index=True)
+        return cls(words, np.append(begin, len(order)), owner[order], np.array(needed), np.array([len(p.words) for p in passages]))
+
+    def windows(self, words: np.ndarray, doc: np.ndarray, first: np.ndarray, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All windows, by their first stride, that with their surroundings hold enough rare words of a passage, and the passage."""
+        word = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = np.flatnonzero(self.words[word] == words)
+        passage, at = _spread(self.begin[word[at]], self.begin[word[at] + 1], at)
+        passage = self.passages[passage]
+        order = np.lexsort((at, passage))
+        passage, at = passage[order], at[order]
+        last = np.minimum(np.arange(len(at)) + self.needed[passage] - 1, len(at) - 1)
+        size = self.sizes[passage]
+        near = (passage[last] == passage) & (doc[at[last]] == doc[at]) & (at[last] - at < 2 * STRIDE + 2 * size)
+        near &= last - np.arange(len(at)) == self.needed[passage] - 1
+        passage, size, begin, end = passage[near], size[near], at[near], at[last[near]]
+        row = doc[begin]
+        low = np.maximum((end - first[row] - size) // STRIDE - 1, 0)
+        high = np.minimum((begin - first[row] + size) // STRIDE, strides[row + 1] - strides[row] - 2)
+        return _spread(strides[row] + low, strides[row] + high + 1, passage)
+
+
+def _spread(begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [begin, end), each with its range's value."""
+    n = np.maximum(end - begin, 0)
+    return np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n), np.repeat(values, n)
+
+
 @dataclass(frozen=True)
 class LatentIndex:
-    """Passages, their latent vectors, and the latent vector of every hashed term."""
+    """Passages, their latent vectors and rare words, and the latent vector of every hashed term."""
 
     passages: list[Passage]
     seen: np.ndarray
     terms: np.ndarray
     vectors: np.ndarray
+    rare: RareWords
 
     def similar(self, windows: np.ndarray) -> np.ndarray:
         """How much of each passage each window holds: the cosine, scaled to the passage's length."""
@@ -106,24 +165,27 @@ def _hashed(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64)
 
 
-def _document_frequencies(docs: DataFrame, seen: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many of all documents each benchmark term occurs, and the number of documents."""
+def _document_frequencies(docs: DataFrame, passages: list[Passage], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """In how many of all documents each benchmark term occurs, how often each benchmark word does, and the number of documents."""
+    known = np.unique(_hashed(np.concatenate([p.words for p in passages])))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows_seen = np.zeros(1 << TERM_BITS, np.int64), 0
+        total, rows_seen = np.zeros(2 << TERM_BITS, np.int64), 0
         for rows, data, offsets in text_chunks(batches):
             words, doc, _ = _words(data, offsets)
             keys, at = _terms(words, doc)
             hit = seen[keys >> np.uint64(64 - _SEEN_BITS)]
             pairs = np.unique(doc[at[hit]] << TERM_BITS | _hashed(keys[hit]))
             total += np.bincount(pairs & (1 << TERM_BITS) - 1, minlength=len(total))
+            total[known + (1 << TERM_BITS)] += np.bincount(_hashed(words), minlength=1 << TERM_BITS)[known]
             rows_seen += len(rows)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1), pa.int32()), pa.array(np.append(total[found], rows_seen))], ["term", "n"])
 
     counted = docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    frequency = dict(zip(counted["term"], counted["n"]))
-    return np.array([frequency.get(t, 0) for t in range(1 << TERM_BITS)]), int(frequency.get(-1, 0))
+    frequency = np.zeros((2 << TERM_BITS) + 1, np.int64)  # the last one, -1, counts documents
+    frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return frequency[: 1 << TERM_BITS], frequency[1 << TERM_BITS : -1], int(frequency[-1])
 
 
 def _decompose(spark: SparkSession, passages: list[Passage], weights: np.ndarray, rank: int, rounds: int = 3) -> np.ndarray:
@@ -135,7 +197,7 @@ def _decompose(spark: SparkSession, passages: list[Passage], weights: np.ndarray
     rows = spark.createDataFrame(
         [(_hashed(_terms(p.words, np.zeros(len(p.words), int))[0]).tolist(),) for p in passages], "terms array<long>"
     ).repartition(4)
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((1 << TERM_BITS, rank)))[0].astype(np.float32)
+    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((1 << TERM_BITS, rank)).astype(np.float32))[0]
 
     def product(basis: np.ndarray):
         def part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +224,11 @@ def build_index(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> Late
     if not passages:
         return None
     seen = _seen_table(passages)
-    frequency, n = _document_frequencies(docs, seen)
+    frequency, word_frequency, n = _document_frequencies(docs, passages, seen)
     weights = (np.log((1 + n) / (1 + frequency)) + 0.1).astype(np.float32)
     terms = weights[:, None] * _decompose(docs.sparkSession, passages, weights, rank)
     vectors = np.array([terms[np.unique(_hashed(_terms(p.words, np.zeros(len(p.words), int))[0]))].sum(0) for p in passages])
-    return LatentIndex(passages, seen, terms, vectors)
+    return LatentIndex(passages, seen, terms, vectors, RareWords.of(passages, word_frequency))
 
 
 def _search(index: LatentIndex):
@@ -180,24 +242,29 @@ def _search(index: LatentIndex):
             strides = np.cumsum(np.append(0, np.diff(first) // STRIDE + 2))
             stride = strides[doc[at]] + (at - first[doc[at]]) // STRIDE
             best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
+            sums = np.zeros((strides[-1] + 1, index.terms.shape[1]), np.float32)
+            pairs = [np.stack(index.rare.windows(words, doc, first, strides))]
             if len(at):
                 used, begin = np.unique(stride, return_index=True)
-                sums = np.zeros((strides[-1] + 1, index.terms.shape[1]), np.float32)
                 sums[used] = np.add.reduceat(index.terms[_hashed(keys)], begin)
                 near = np.unique(np.concatenate([used, np.maximum(used - 1, 0)]))
                 for part in range(0, len(near), 4096):
                     windows = near[part : part + 4096]
-                    found = index.similar(sums[windows] + sums[windows + 1])
-                    for w, p in zip(*np.nonzero(found >= SIMILARITY)):
-                        row = int(np.searchsorted(strides, windows[w], "right")) - 1
-                        passage, start = index.passages[p], first[row] + (windows[w] - strides[row]) * STRIDE
-                        a, b = max(first[row], start - len(passage.words)), min(first[row + 1], start + 2 * STRIDE + len(passage.words))
-                        coverage = common_subsequence(passage.words, words[a:b]) / len(passage.words)
-                        if coverage >= PARAPHRASED:
-                            answer = common_subsequence(passage.answer, words[a:b]) / len(passage.answer)
-                            if coverage >= COPIED or answer == 1:
-                                place = (coverage, answer, float(found[w, p]), int(start - first[row]))
-                                best[row, p] = max(best.get((row, p), place), place)
+                    w, p = np.nonzero(index.similar(sums[windows] + sums[windows + 1]) >= SIMILARITY)
+                    pairs.append(np.stack([windows[w], p]))
+            previous = None
+            for w, p in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
+                row = int(np.searchsorted(strides, w, "right")) - 1
+                passage, start = index.passages[p], int(first[row] + (w - strides[row]) * STRIDE)
+                a, b = max(first[row], start - len(passage.words)), min(first[row + 1], start + 2 * STRIDE + len(passage.words))
+                coverage = common_subsequence(passage.words, words[a:b]) / len(passage.words)
+                if coverage >= PARAPHRASED:
+                    answer = common_subsequence(passage.answer, words[a:b]) / len(passage.answer)
+                    if coverage >= COPIED or answer == 1:
+                        if w != previous:
+                            previous, similar = w, index.similar(sums[w : w + 1] + sums[w + 1 : w + 2])[0]
+                        place = (coverage, answer, float(similar[p]), int(start - first[row]))
+                        best[row, p] = max(best.get((row, p), place), place)
             ids = rows.column("doc_id").to_pylist()
             out = [(ids[r], index.passages[p].item_id, *place) for (r, p), place in best.items()]
             if out:

@@ -174,6 +174,22 @@ def test_benchmark_passages_are_found(spark, docs, none):
     assert {r.doc_id for r in decontamination.drop_leaks(held, benchmark).collect()} == {3, 4}
 
 
+@pytest.mark.parametrize("replaced", [8, 12, 16])
+def test_paraphrases_with_scattered_changes_are_found(spark, replaced):
+    words = TEXTS[102].split()[100:140]
+    words[35] += "."  # the last four words are the answer
+    changed = list(words)
+    for k in range(replaced):
+        changed[k * 35 // replaced] = f"other{k}"
+    around = " ".join(TEXTS[102].split()[300:360])
+    held = spark.createDataFrame([(i, f"{' '.join(['before'] * i)} {' '.join(changed)} {around}") for i in range(0, 64, 9)], "doc_id long, text string")
+    held = held.union(spark.createDataFrame([(100, around)], held.schema))
+    benchmark = spark.createDataFrame([(7, " ".join(words)), (8, "two words")], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_leaks(held, benchmark).collect()}
+    assert sorted(found) == list(range(0, 64, 9))
+    assert {round(40 * r.coverage) for r in found.values()} == {40 - replaced}
+
+
 def test_license_phrases_and_rules(spark, docs):
     assert len(license_rules.rules()) > 200
     texts = {1: "Licensed under the Apache License, Version 2.0. CC BY-SA 4.0; All rights\nreserved", 2: None, 3: "", 4: "_cc by"}
