@@ -34,7 +34,7 @@ class PieceCache(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary words
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Only new words reach the model, so its own cache would never be hit.
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
@@ -69,7 +69,13 @@ class PieceCache(dict):
         return coded
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text; the cache starts anew when it has grown past its bound."""
+        """Ids of a text; the cache starts anew when it has grown past its bound.
+
+        A special token's name gets its one id, and spaces before it are not split
+        as they are before a word, so such a text is encoded as a whole.
+        """
+        if any(name in text for name in self.names):
+            return self.whole(text)
         if len(self) > self.most:
             self.clear()
             self.marks.clear()

@@ -26,7 +26,7 @@ from earmark.llm import (
     token_files,
     toxicity,
 )
-from earmark.llm.tokens import default_tokenizer
+from earmark.llm.tokens import default_tokenizer, piece_cache
 
 # Extra columns whose names also occur inside the operators.
 SCHEMA = "doc_id long, text string, lang string, source string, n long, part string, _copy string, _dropped string, score double"
@@ -94,6 +94,13 @@ def test_token_files_give_back_every_document(spark, docs, none, ids, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "a  <|endoftext|>b", "<|endoftext|>", "a.\n<|endoftext|>\n b c"])
+def test_names_of_special_tokens_get_their_own_id(text):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    coded = np.frombuffer(piece_cache(default_tokenizer()).encode(text), "<u4").tolist()
+    assert coded == tokenizer.encode(text, add_special_tokens=False).ids and 50256 in coded
+
+
 @pytest.mark.parametrize("values", [[0], [3, 3, 9, 1000], sorted(random.Random(1).choices(range(10**6), k=2000))])
 def test_elias_fano_selects_every_value(values):
     coded = token_files.EliasFano.of(np.array(values))
