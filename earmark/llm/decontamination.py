@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.llm.rows import row_key, without
 from earmark.llm.texts import ALPHANUMERIC, LOWER_VALUES, mix, running_sums, span_keys, text_chunks, word_spans
 
 TERM_BITS = 15
@@ -298,8 +299,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all its columns and without the documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "leftanti")
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return without(docs, find_leaks(keyed, benchmark).select("doc_id").distinct())
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.llm.rows import row_key, without
+
 OPENING_CHARS = 64
 
 
@@ -54,9 +56,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns and one document (the largest id) of each group of equal texts."""
-    dropped = mark_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "leftanti")
+    """``docs`` with all its columns and one row (of the largest id) of each group of equal texts."""
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    every = docs.select(F.col(id_col).alias("_id"), digest.alias("text_sha256"), row_key(id_col, text_col).alias("_key"))
+    copies = every.join(copy_groups(docs, id_col, text_col), "text_sha256").where(~F.col("_id").eqNullSafe(F.col("keep_id")))
+    return without(docs, copies.select("_key"), id_col, text_col, once=True)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

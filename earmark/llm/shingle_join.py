@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.llm.rows import row_key, without
 from earmark.llm.storage import saved
 from earmark.llm.texts import LOWER_VALUES, NOT_SPACE, mix, running_sums, span_keys, text_chunks, word_spans
 from earmark.operators.graph import connected_components
@@ -303,9 +304,13 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with all its columns and one document (the smallest id) of each component."""
-    others = link_documents(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(others, docs["doc_id"] == others["_copy"], "leftanti")
+    """``docs`` with all its columns and one row (of the smallest id) of each component; a null id only stays if all are null."""
+    linked = link_documents(docs.select(row_key().alias("doc_id"), "text"), words, percent).where("n_links > 0").select(F.col("doc_id").alias("_key"), "component_id")
+    ids = docs.select(row_key().alias("_key"), F.col("doc_id").alias("_id"))
+    members = linked.distinct().join(ids, "_key").withColumn("_rank", F.struct(F.col("_id").isNull(), "_id", "_key"))
+    first = members.groupBy("component_id").agg(F.min("_rank").alias("_first"))
+    others = members.join(first, "component_id").where(F.col("_key") != F.col("_first._key")).select("_key")
+    return without(docs, others, once=True)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

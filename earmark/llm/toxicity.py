@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.llm.holdout import held_out
+from earmark.llm.rows import row_key, without
 from earmark.llm.texts import ALPHANUMERIC, LOWER_VALUES, running_sums, span_keys, text_chunks, word_spans
 
 WORD_BITS = 18
@@ -160,5 +161,5 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with all its columns and without the documents that score 0.5 or more."""
-    bad = score_documents(docs, model).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(bad, docs["doc_id"] == bad["_toxic"], "leftanti")
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return without(docs, score_documents(keyed, model).where("predicted = 1").select("doc_id"))

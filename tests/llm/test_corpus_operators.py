@@ -197,6 +197,20 @@ def test_paraphrases_with_scattered_changes_are_found(spark, replaced):
     assert {round(40 * r.coverage) for r in found.values()} == {40 - replaced}
 
 
+def test_filters_decide_on_repeated_rows_and_rows_without_an_id(spark):
+    long, other, bad = TEXTS[75], TEXTS[102][:900], "awful words. " * 3
+    rows = [(1, long), (1, long), (None, long), (2, other), (2, other), (None, bad), (None, bad), (3, bad), (3, other + " more"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda frame: sorted(((r.doc_id, r.text) for r in frame.collect()), key=str)
+    assert left(exact_dedup.drop_copies(docs)) == sorted([(1, long), (2, other), (3, bad), (3, other + " more"), (None, "alone")], key=str)
+    assert left(shingle_join.drop_near_copies(docs)) == sorted([(1, long), (2, other), (3, bad), (None, "alone")], key=str)
+    clean = sorted([r for r in rows if r[1] != bad], key=str)
+    benchmark = spark.createDataFrame([(7, bad)], "item_id long, text string")
+    assert left(decontamination.drop_leaks(docs, benchmark)) == clean
+    labelled = spark.createDataFrame([(i, bad if i % 2 else "plain words only.", i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    assert left(toxicity.drop_toxic(docs, toxicity.fit(labelled.select("doc_id", "toxic"), labelled))) == clean
+
+
 def test_license_phrases_and_rules(spark, docs):
     assert len(license_rules.rules()) > 200
     texts = {1: "Licensed under the Apache License, Version 2.0. CC BY-SA 4.0; All rights\nreserved", 2: None, 3: "", 4: "_cc by"}
