@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from earmark import schemas
 from earmark.functions.timecols import utc_instant
+from earmark.operators import asof as AO
 from earmark.operators import audit as U
 from earmark.operators import enrich as E
 from earmark.operators import genres as GE
@@ -21,6 +22,7 @@ from earmark.operators import graph as GR
 from earmark.operators import history as H
 from earmark.operators import learning as ML
 from earmark.operators import marts as M
+from earmark.operators import neighbours as N
 from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
 from earmark.operators import reports as R
@@ -634,3 +636,18 @@ def listener_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's genres ranked by all-time plays, with their share."""
     _start(spark)
     return GE.listener_genre_affinity(enriched(spark, root), GE.artist_genres(tables.artist_profiles(spark, root)))
+
+
+# Artists over time and tracks that sound alike
+
+
+def plays_with_artist_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each play with its artist's popularity and followers as known when it was played, and today's followers."""
+    _start(spark)
+    return AO.plays_with_artist_profile(G.stage_plays(tables.play_log(spark, root)), tables.artist_profiles(spark, root))
+
+
+def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tracks that sound most like each track, by danceability, energy, valence and tempo."""
+    _start(spark)
+    return N.similar_tracks(G.stage_audio_features(tables.feature_log(spark, root)))
