@@ -25,17 +25,20 @@ from earmark.operators import marts as M
 from earmark.operators import neighbours as N
 from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
+from earmark.operators import refresh as RF
 from earmark.operators import reports as R
 from earmark.operators import requests as Rq
 from earmark.operators import sketches as K
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
+from earmark.plans import landing as LD
 from earmark.session import fresh_dir, is_dir, shared_dir, use_utc, warehouse_root
 from earmark.sources import loads as L
 from earmark.sources import pages as P
 from earmark.sources import raw as Raw
 from earmark.sources import tables
+from earmark.sources.raw import load_name
 from earmark.sources.store import replace_table
 from earmark.streaming import ingest as ST
 
@@ -392,40 +395,53 @@ def flatten_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
     return P.playlist_track_records(tables.playlist_track_pages(spark, root))
 
 
-def _ingest(spark: SparkSession, raw: DataFrame, table: str, schema) -> DataFrame:
+def _ingest(spark: SparkSession, root: str, raw: DataFrame, table: str, schema) -> DataFrame:
+    """Append the pages landed under ``root`` as one load, and return that load's rows."""
     path = raw_log_path(spark, table)
-    Raw.append_raw(raw, path)
-    batch = raw.select("batch_id").first()
-    log = Raw.read_raw(spark, path, schema)
-    return log.where(F.col("batch_id") == batch[0]) if batch else log.limit(0)
+    Raw.append_raw(raw, path, load_name(root, RUN_TIME))
+    return Raw.read_raw(spark, path, schema, load_name(root, RUN_TIME))
 
 
 def ingest_play_pages(spark: SparkSession, root: str) -> DataFrame:
     """Append the landed recently-played pages to the raw play log; return the appended rows."""
     _start(spark)
     raw = L.play_pages_to_raw(tables.play_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
-    return _ingest(spark, raw, "plays", schemas.RAW_PLAYS)
+    return _ingest(spark, root, raw, "plays", schemas.RAW_PLAYS)
 
 
 def ingest_feature_pages(spark: SparkSession, root: str) -> DataFrame:
     """Append the landed audio-feature responses to the raw feature log; return the appended rows."""
     _start(spark)
     raw = L.feature_pages_to_raw(tables.feature_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
-    return _ingest(spark, raw, "features", schemas.RAW_LOG)
+    return _ingest(spark, root, raw, "features", schemas.RAW_LOG)
 
 
 def ingest_playlist_pages(spark: SparkSession, root: str) -> DataFrame:
     """Append the landed playlist pages to the raw playlist log; return the appended rows."""
     _start(spark)
     raw = L.playlist_pages_to_raw(tables.playlist_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
-    return _ingest(spark, raw, "playlists", schemas.RAW_PLAYS)
+    return _ingest(spark, root, raw, "playlists", schemas.RAW_PLAYS)
 
 
 def ingest_playlist_track_pages(spark: SparkSession, root: str) -> DataFrame:
     """Append the landed playlist content pages to the raw playlist-track log; return the appended rows."""
     _start(spark)
     raw = L.playlist_track_pages_to_raw(tables.playlist_track_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
-    return _ingest(spark, raw, "playlist_tracks", schemas.RAW_LOG)
+    return _ingest(spark, root, raw, "playlist_tracks", schemas.RAW_LOG)
+
+
+# The last pages of the first attempt; those that landed later come with the retry.
+FIRST_ATTEMPT_UNTIL = "2024-04-01T07:08:00Z"
+
+
+def register_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed pages in two attempts, and list each load's records after the first and after the retry."""
+    _start(spark)
+    raw_root = fresh_dir(spark, "register_loads")
+    first = LD.load_landed_pages(spark, root, raw_root, RUN_TIME, FIRST_ATTEMPT_UNTIL).withColumnRenamed("records", "first_records").checkpoint()
+    retried = LD.load_landed_pages(spark, root, raw_root, RUN_TIME)
+    joined = retried.join(first, ["source", "load_date"], "left").na.fill(0, ["first_records"])
+    return joined.select("source", "load_date", "first_records", "records")
 
 
 # Playlists
@@ -651,3 +667,17 @@ def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten tracks that sound most like each track, by danceability, energy, valence and tempo."""
     _start(spark)
     return N.similar_tracks(G.stage_audio_features(tables.feature_log(spark, root)))
+
+
+# Incremental refresh
+
+REFRESHED_UNTIL = "2024-03-25T00:00:00Z"
+
+
+def refresh_daily_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Listener days that the loads since 25 March 2024 add to the daily mart or change in it."""
+    _start(spark)
+    mart, plays, features = fresh_dir(spark, "refresh_daily_mart"), tables.play_log(spark, root), tables.feature_log(spark, root)
+    earlier = F.col("loaded_at") <= utc_instant(REFRESHED_UNTIL)
+    RF.refresh_daily_mart(plays.where(earlier), features.where(earlier), mart)
+    return RF.refresh_daily_mart(plays, features, mart)

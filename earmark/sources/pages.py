@@ -8,6 +8,8 @@ track, album, owner or artist list gives NULL fields instead of an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,20 @@ def _first_artist(artists: Column) -> Column:
     return F.get(artists, 0)
 
 
-def play_records(pages: DataFrame, extracted_at: Column | None = None) -> DataFrame:
+def play_records(pages: DataFrame, extracted_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One flat play record per item of each recently-played page.
 
     Columns: page_id, item_index, listener_id, then the sixteen record
     fields. ``explicit`` defaults to false and ``popularity`` to 0; the first
     credited artist is primary (NULL if none) and all credited artists are
-    kept in two arrays (empty if none).
+    kept in two arrays (empty if none). ``keep`` names further page columns
+    to put at the end.
     """
     ex = extracted_at if extracted_at is not None else iso_text(F.col("fetched_at"))
     items = pages.select(
         "page_id",
         "listener_id",
+        *keep,
         ex.alias("_extracted_at"),
         F.posexplode("items").alias("item_index", "item"),
     )
@@ -62,6 +66,7 @@ def play_records(pages: DataFrame, extracted_at: Column | None = None) -> DataFr
         F.transform(artists, lambda a: a.getField("name")).alias("artist_names"),
         t.getField("preview_url").alias("preview_url"),
         F.col("_extracted_at").alias("extracted_at"),
+        *keep,
     )
 
 
@@ -82,17 +87,19 @@ FEATURE_FIELDS = [
 ]
 
 
-def feature_records(pages: DataFrame) -> DataFrame:
+def feature_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL entry of each audio-feature response; ``id`` becomes ``track_id``.
 
     ``entry_index`` counts NULL entries too, so it is the position in the response.
+    ``keep`` names further page columns to put at the end.
     """
-    entries = pages.select("request_id", F.posexplode("audio_features").alias("entry_index", "e"))
+    entries = pages.select("request_id", *keep, F.posexplode("audio_features").alias("entry_index", "e"))
     return entries.where(F.col("e").isNotNull()).select(
         "request_id",
         F.col("entry_index").cast("int").alias("entry_index"),
         F.col("e.id").alias("track_id"),
         *[F.col(f"e.{c}").alias(c) for c in FEATURE_FIELDS],
+        *keep,
     )
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from earmark.operators import graph, history, playlists, sessions, staging
 from earmark.sources import raw
@@ -37,11 +38,34 @@ def test_a_long_chain_is_one_component(spark):
     assert {tuple(r) for r in labels.groupBy("label").count().collect()} == {(0, 201), (201, 1)}
 
 
-def test_two_loads_of_one_second_stay_and_a_repeated_one_does_not_add(spark, tmp_path):
-    load = lambda n: raw.to_raw(spark.createDataFrame([(n,)], "n int"), ["n"], "T", "2024-01-01T00:00:00Z")
-    for n in (1, 2, 2):
-        assert raw.append_raw(load(n), str(tmp_path / "log")) == 1
-    assert spark.read.parquet(str(tmp_path / "log")).count() == 2
+def test_a_repeated_load_replaces_its_own_records_only(spark, tmp_path):
+    schema = T.StructType([T.StructField("raw_data", T.StringType())])
+
+    def load(name, *numbers):
+        rows = spark.createDataFrame([(n,) for n in numbers], "n int")
+        return raw.append_raw(raw.to_raw(rows, ["n"], "T", "2024-01-01T00:00:00Z"), str(tmp_path / "log"), name)
+
+    def stored(name=None):
+        return sorted(json.loads(r.raw_data)["n"] for r in raw.read_raw(spark, str(tmp_path / "log"), schema, name).collect())
+
+    # Both loads hold the same record and share their second, and so their batch id.
+    assert (load("first", 1, 2, 3), load("second", 1)) == (3, 1)
+    assert stored() == [1, 1, 2, 3]
+    # Two rows came late; the load is repeated with them.
+    assert load("first", 1, 2, 3, 4, 5) == 5
+    assert stored() == [1, 1, 2, 3, 4, 5] and stored("second") == [1]
+    assert load("first") == 0 and stored() == [1]
+
+
+def test_records_of_a_load_that_stopped_before_its_entry_are_not_read(spark, tmp_path):
+    path, schema = str(tmp_path / "log"), T.StructType([T.StructField("raw_data", T.StringType())])
+    rows = raw.to_raw(spark.createDataFrame([(1,)], "n int"), ["n"], "T", "2024-01-01T00:00:00Z")
+    raw.append_raw(rows, path, "a")
+    stopped = rows.withColumns({"load_date": F.to_date("loaded_at"), "load": F.lit("b"), "attempt": F.lit("x")})
+    stopped.write.mode("append").partitionBy(*raw.LOAD_PARTITIONS).parquet(path)
+    assert raw.read_raw(spark, path, schema).count() == 1
+    assert raw.append_raw(rows, path, "b") == 1
+    assert raw.read_raw(spark, path, schema).count() == 2
 
 
 def test_merging_other_values_at_the_same_time_leaves_one_version(spark):

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 
+from earmark import schemas
 from earmark.plans import jobs
+from earmark.plans.landing import load_landed_pages
+from earmark.session import fresh_dir
 from earmark.sources import loads as L
 from earmark.sources import pages as P
+from earmark.sources import raw as R
 from earmark.sources import tables
 
 EXTRACTED = "2024-04-01T08:00:00+00:00"
@@ -61,3 +65,17 @@ def test_ingest_twice_appends_once(spark, sf001):
     first = jobs.ingest_play_pages(spark, sf001).count()
     again = jobs.ingest_play_pages(spark, sf001).count()
     assert first == again == P.play_records(tables.play_pages(spark, sf001)).count()
+
+
+def test_loads_of_two_folders_return_their_own_rows(spark, sf001, sf0001):
+    large, small = (P.play_records(tables.play_pages(spark, root)).count() for root in (sf001, sf0001))
+    assert large != small
+    assert (jobs.ingest_play_pages(spark, sf001).count(), jobs.ingest_play_pages(spark, sf0001).count()) == (large, small)
+
+
+def test_a_retry_of_all_landed_pages_changes_nothing(spark, sf0001):
+    raw_root = fresh_dir(spark, "test-landing")
+    once = sorted(map(tuple, load_landed_pages(spark, sf0001, raw_root, jobs.RUN_TIME).collect()))
+    log = R.read_raw(spark, f"{raw_root}/plays", schemas.RAW_PLAYS).count()
+    assert sorted(map(tuple, load_landed_pages(spark, sf0001, raw_root, jobs.RUN_TIME).collect())) == once
+    assert R.read_raw(spark, f"{raw_root}/plays", schemas.RAW_PLAYS).count() == log > 0

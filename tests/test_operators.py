@@ -253,15 +253,15 @@ def test_playlist_entry_positions_skip_null_tracks(spark):
 def test_empty_append_creates_nothing(spark):
     path = fresh_dir(spark, "test-raw") + "/plays"
     empty = spark.createDataFrame([], schemas.RAW_PLAYS)
-    assert Raw.append_raw(empty, path) == 0
+    assert Raw.append_raw(empty, path, "a") == 0
     assert not os.path.exists(local_path(path))
 
 
 def test_append_twice_is_once(spark):
     path = fresh_dir(spark, "test-raw") + "/plays"
     rows = spark.createDataFrame([(1, play_record("2024-01-01T10:00:00Z", "t1"), at("2024-01-02T07:00:00Z"), "LISTENING_HISTORY_20240102_070000")], schemas.RAW_PLAYS)
-    assert Raw.append_raw(rows, path) == 1
-    assert Raw.append_raw(rows, path) == 1
+    assert Raw.append_raw(rows, path, "a") == 1
+    assert Raw.append_raw(rows, path, "a") == 1
     assert Raw.read_raw(spark, path, schemas.RAW_PLAYS).count() == 1
 
 

@@ -103,7 +103,7 @@ def test_daily_job_after_a_partial_stop_equals_a_clean_run(spark, sf0001):
     stopped = fresh_dir(spark, "test-daily-stopped")
     expected = {r["table_name"]: r["row_count"] for r in D.run_daily(spark, sf0001, clean, run_time, sf0001).collect()}
     # The stopped run had appended the plays and written an incomplete history version.
-    Raw.append_raw(L.play_pages_to_raw(tables.play_pages(spark, sf0001), run_time, "2024-04-01T08:00:00+00:00"), f"{stopped}/raw/plays")
+    Raw.append_raw(L.play_pages_to_raw(tables.play_pages(spark, sf0001), run_time, "2024-04-01T08:00:00+00:00"), f"{stopped}/raw/plays", Raw.load_name(sf0001, run_time))
     partial = local_path(f"{stopped}/history/listening_habits/v=1")
     os.makedirs(partial)
     pd.DataFrame({"listener_id": [1]}).to_parquet(os.path.join(partial, "part-00000.parquet"))
