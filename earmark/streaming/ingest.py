@@ -12,12 +12,14 @@ from earmark.sources import raw as R
 from earmark.streaming.runner import run_available
 
 
-def play_page_stream(spark: SparkSession, landing: str, file_glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def play_page_stream(spark: SparkSession, landing: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """New page files under ``landing`` as a stream of raw play records.
 
     The load time (and batch id) is the time of the trigger that reads them.
     """
-    reader = spark.readStream.schema(schemas.PLAY_PAGES).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.PLAY_PAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     pages = reader.parquet(landing)
@@ -32,7 +34,7 @@ def stream_ingest_plays(
     log_path: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append every page file not yet loaded to the raw play log at ``log_path``.
 

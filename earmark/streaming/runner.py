@@ -23,16 +23,15 @@ def run_available(
     The sink's metadata log and the checkpoint make the output exactly-once:
     a batch interrupted before commit is redone, a committed one never is.
     A stateful query fixes its number of state partitions when it first
-    starts (later restarts read it from the checkpoint); it is set to
-    ``state_partitions``, by default the cluster's core count, rather than
-    whatever shuffle partition count the session happens to use.
+    starts: ``state_partitions``, by default the session's number of shuffle
+    partitions. Choose it for the largest load to come, not for the first.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.format("parquet").outputMode(output_mode).option("checkpointLocation", checkpoint).option("path", sink)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or previous))
     try:
         query = writer.trigger(availableNow=True).start()
     finally:

@@ -63,9 +63,12 @@ def daily_totals(enriched: DataFrame, delay_days: int = 30, keys: Sequence[str]
     )
 
 
-def enriched_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """Files of enriched plays under ``folder``, oldest first, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+def enriched_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files of enriched plays under ``folder``, oldest first, as a stream; by default each trigger takes all that are there."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def stream_sessions(
@@ -75,7 +78,7 @@ def stream_sessions(
     out: str,
     checkpoint: str,
     delay_days: int = 30,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Incremental closed sessions into ``out``; returns a scan of it."""
     run_available(session_totals(enriched_stream(spark, folder, schema, max_files_per_trigger), delay_days), out, checkpoint)
@@ -89,7 +92,7 @@ def stream_daily(
     out: str,
     checkpoint: str,
     delay_days: int = 30,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Incremental closed days into ``out``; returns a scan of it."""
     run_available(daily_totals(enriched_stream(spark, folder, schema, max_files_per_trigger), delay_days), out, checkpoint)
