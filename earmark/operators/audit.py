@@ -102,3 +102,22 @@ def unique_artist_ids(play_log: DataFrame) -> DataFrame:
     """Distinct ids of every credited artist over all raw play records."""
     ids = parse_play_artist_ids(play_log).select(F.explode("artist_ids").alias("artist_id"))
     return ids.where(F.col("artist_id").isNotNull()).distinct()
+
+
+def reconcile_plays(landed: DataFrame, logged: DataFrame) -> DataFrame:
+    """Plays that only the landed pages or only the raw log holds, with the side they are ``missing_from``.
+
+    Both sides need listener_id, played_at and track_id; repeats and the spelling of
+    a time don't matter, a NULL track is a value of its own, and plays without a
+    readable time are left out. Each listener is compared from their earliest to
+    their latest landed play. Both sides are counted together in one grouping, so
+    neither is ever joined with the other play by play.
+    """
+    key = ["listener_id", "played_at", "track_id"]
+    landed = landed.select(*key).where(F.col("played_at").isNotNull())
+    spans = landed.groupBy("listener_id").agg(F.min("played_at").alias("_from"), F.max("played_at").alias("_to"))
+    logged = logged.select(*key).join(spans, "listener_id").where(F.col("played_at").between(F.col("_from"), F.col("_to"))).select(*key)
+    both = landed.withColumn("_landed", F.lit(True)).unionByName(logged.withColumn("_landed", F.lit(False)))
+    sides = both.groupBy(*key).agg(F.bool_or("_landed").alias("_in_pages"), F.bool_and("_landed").alias("_only_pages"))
+    missing = F.when(F.col("_only_pages"), "log").when(~F.col("_in_pages"), "pages")
+    return sides.withColumn("missing_from", missing).where(F.col("missing_from").isNotNull()).select(*key, "missing_from")

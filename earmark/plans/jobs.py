@@ -29,6 +29,7 @@ from earmark.operators import refresh as RF
 from earmark.operators import reports as R
 from earmark.operators import requests as Rq
 from earmark.operators import sketches as K
+from earmark.operators import skips as SK
 from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
@@ -444,6 +445,21 @@ def register_loads(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("source", "load_date", "first_records", "records")
 
 
+def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Append fetched artist profiles and landed tracks to the raw artist and track logs; return the appended rows."""
+    _start(spark)
+    artists = L.artist_profiles_to_raw(tables.artist_profiles(spark, root), RUN_TIME)
+    tracks = L.landed_tracks_to_raw(tables.play_pages(spark, root), RUN_TIME, RUN_EXTRACTED_AT)
+    return _ingest(spark, root, artists, "artists", schemas.RAW_LOG).unionByName(_ingest(spark, root, tracks, "tracks", schemas.RAW_LOG))
+
+
+def reconcile_landed_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays that only the landed pages or only the raw play log holds."""
+    _start(spark)
+    landed = P.play_records(tables.play_pages(spark, root)).withColumn("played_at", F.col("played_at").try_cast("timestamp"))
+    return U.reconcile_plays(landed, G.parse_plays(tables.play_log(spark, root)))
+
+
 # Playlists
 
 
@@ -681,3 +697,9 @@ def refresh_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     earlier = F.col("loaded_at") <= utc_instant(REFRESHED_UNTIL)
     RF.refresh_daily_mart(plays.where(earlier), features.where(earlier), mart)
     return RF.refresh_daily_mart(plays, features, mart)
+
+
+def track_skip_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each track is cut short by its listener's next play."""
+    _start(spark)
+    return SK.track_skip_rates(G.stage_plays(tables.play_log(spark, root)))

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from earmark.operators import graph, history, playlists, sessions, staging
+from earmark.operators import audit, graph, history, playlists, sessions, skips, staging
 from earmark.sources import raw
 
 PLAYS = "listener_id long, played_at timestamp, track_id string, played_at_text string"
@@ -79,3 +79,20 @@ def test_whole_numbers_are_read_from_any_numeric_text(spark):
     record = json.dumps({"track_id": "t", "duration_ms": "228721.0", "popularity": 50.0})
     row = staging.parse_plays(spark.createDataFrame([(1, record, None, "b")], "listener_id long, raw_data string, loaded_at timestamp, batch_id string")).first()
     assert (row.duration_ms, row.popularity) == (228721, 50)
+
+
+def test_planted_losses_are_found_on_both_sides(spark):
+    at = lambda minute: dt.datetime(2024, 1, 1, 10, minute, tzinfo=dt.timezone.utc)
+    schema = "listener_id long, played_at timestamp, track_id string"
+    landed = [(1, at(0), "a"), (1, at(0), "a"), (1, at(5), None), (1, at(9), "lost"), (1, at(20), "z"), (1, None, "a")]
+    logged = [(1, at(0), "a"), (1, at(5), None), (1, at(7), "extra"), (1, at(20), "z"), (1, at(30), "outside"), (2, at(5), "other listener")]
+    found = audit.reconcile_plays(spark.createDataFrame(landed, schema), spark.createDataFrame(logged, schema)).collect()
+    assert sorted((r.track_id, r.missing_from) for r in found) == [("extra", "pages"), ("lost", "log")]
+    assert all(r.listener_id == 1 for r in found)
+
+
+def test_a_skip_starts_before_the_track_could_end(spark):
+    at = lambda second: dt.datetime(2024, 1, 1, 9, 59, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    rows = [(1, at(0), "a", 60_000), (1, at(0), "a", None), (1, at(60), None, 10_000), (1, at(61), "a", 60_000), (1, at(61), "b", 1000), (1, at(100), "a", None), (1, at(9000), "b", 5)]
+    rates = skips.track_skip_rates(spark.createDataFrame(rows, "listener_id long, played_at timestamp, track_id string, duration_ms long"))
+    assert sorted(map(tuple, rates.collect())) == [("a", 2, 1, 0.5), ("b", 1, 0, 0.0)]

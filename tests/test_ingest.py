@@ -79,3 +79,19 @@ def test_a_retry_of_all_landed_pages_changes_nothing(spark, sf0001):
     log = R.read_raw(spark, f"{raw_root}/plays", schemas.RAW_PLAYS).count()
     assert sorted(map(tuple, load_landed_pages(spark, sf0001, raw_root, jobs.RUN_TIME).collect())) == once
     assert R.read_raw(spark, f"{raw_root}/plays", schemas.RAW_PLAYS).count() == log > 0
+
+
+def test_catalogue_holds_every_profile_and_each_track_once(spark, sf001):
+    rows = jobs.load_catalogue(spark, sf001).collect()
+    artists = [json.loads(r["raw_data"]) for r in rows if r["batch_id"] == "ARTISTS_20240401_080000"]
+    tracks = [json.loads(r["raw_data"]) for r in rows if r["batch_id"] == "TRACKS_20240401_080000"]
+    assert len(artists) + len(tracks) == len(rows) == jobs.load_catalogue(spark, sf001).count()
+    text = lambda records: sorted(json.dumps(r, sort_keys=True) for r in records)
+    assert text(artists) == text(r.asDict() for r in tables.artist_profiles(spark, sf001).collect())
+
+    plays = P.play_records(tables.play_pages(spark, sf001), keep=("fetched_at",)).collect()
+    newest = {}
+    for p in sorted(plays, key=lambda p: (p["fetched_at"], p["page_id"], -p["item_index"])):
+        if p["track_id"]:
+            newest[p["track_id"]] = {k: p[k] for k in L.PLAY_RECORD_KEYS if k != "played_at"} | {"extracted_at": EXTRACTED}
+    assert text(tracks) == text(newest.values())
