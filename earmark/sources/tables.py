@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earmark import schemas
@@ -20,14 +21,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """Deal the records of a small log out over all cores.
+
+    Parsing JSON is the costliest step for a row. A large log arrives in many splits
+    and is left alone; one that is a single small file would be parsed by one task.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    return log.repartition(cores, F.xxhash64("raw_data")) if log.rdd.getNumPartitions() < cores else log
+
+
 def play_log(spark: SparkSession, root: str) -> DataFrame:
     """The raw play log: listener_id, raw_data (JSON text), loaded_at, batch_id."""
-    return read_table(spark, root, "play_log", schemas.RAW_PLAYS)
+    return spread(read_table(spark, root, "play_log", schemas.RAW_PLAYS))
 
 
 def feature_log(spark: SparkSession, root: str) -> DataFrame:
     """The raw audio-feature log: raw_data (JSON text), loaded_at, batch_id."""
-    return read_table(spark, root, "feature_log", schemas.RAW_LOG)
+    return spread(read_table(spark, root, "feature_log", schemas.RAW_LOG))
 
 
 def play_pages(spark: SparkSession, root: str) -> DataFrame:
