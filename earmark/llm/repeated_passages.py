@@ -40,7 +40,7 @@ BLOCK_BYTES = 3_000_000
 BUCKET_NAMES = 2_000_000
 _SENT = "stage int, bucket long, block long, names binary, twice binary"
 _ANSWER = "stage int, bucket long, block long, repeated binary, docs array<long>"
-# Rows of an answer that list a block's documents with equal texts elsewhere: those left out, and the one that stands for them.
+# Rows of an answer that list the keys of a block's documents with equal texts elsewhere: those left out, and the one that stands for them.
 LEFT_OUT, STANDING = -1, -2
 # A sampled name only narrows the search, so what follows its bucket's number is cut to 32 bits.
 _WIDTH = {1: np.dtype("<u4"), 2: np.dtype("<u8")}
@@ -55,12 +55,12 @@ class Block:
         self.left_out, self.standing = ({d for a in given if a["stage"] == kind for d in a["docs"]} for kind in (LEFT_OUT, STANDING))
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         parts = [(d, o) for batch in rows.to_batches() for _, d, o in text_chunks([batch], max_bytes=2**62)]
-        self.ids = rows.column("doc_id").to_pylist()
+        self.ids, self.keys = (rows.column(c).to_pylist() for c in ("doc_id", "key"))
         self.data, self.offsets = parts[0] if parts else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
         self.length = length
         self.sums = running_sums(BYTE_VALUES[self.data])
         sizes = np.diff(self.offsets)
-        ends = np.where([d in self.left_out for d in self.ids], self.offsets[:-1], self.offsets[1:])  # nothing to search
+        ends = np.where([k in self.left_out for k in self.keys], self.offsets[:-1], self.offsets[1:])  # nothing to search
         self.starts, self.ends = (np.repeat(x.astype(np.int32), sizes) for x in (self.offsets[:-1], ends))
 
     def samples(self) -> tuple[np.ndarray, int]:
@@ -155,8 +155,8 @@ def _remove(length: int, bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         covered[starts] += 1
         np.add.at(covered, starts + length, -1)
         copied = block.left_out | block.standing
-        for doc, a, b in zip(block.ids, block.offsets, block.offsets[1:]):
-            if doc in copied and b - a >= length:
+        for key, a, b in zip(block.keys, block.offsets, block.offsets[1:]):
+            if key in copied and b - a >= length:
                 covered[a] += 1
                 covered[b] -= 1
         gone = np.cumsum(covered[:-1]) > 0
@@ -190,13 +190,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     bits = math.ceil(math.log2(max(1, size * len(COVER) / COVER_PERIOD / BUCKET_NAMES)))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    by_block = plain.select(block, "doc_id", "text").groupBy("block")
-
-    digests = plain.select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("_digest"))
-    groups = digests.groupBy("_digest").agg(F.max("doc_id").alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    kind = F.when(F.col("doc_id") == F.col("_last"), STANDING).otherwise(LEFT_OUT).alias("stage")
-    copies = digests.join(groups, "_digest").select(kind, block, "doc_id").groupBy("stage", "block").agg(F.collect_list("doc_id").alias("docs"))
+    # An id may be missing, or name several texts, so copies are told apart by id and text.
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    by_block = plain.select(block, "doc_id", "key", "text").groupBy("block")
+
+    digests = plain.select("doc_id", "key", F.sha2(F.col("text").cast("binary"), 256).alias("_digest"))
+    groups = digests.groupBy("_digest").agg(F.max("key").alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    kind = F.when(F.col("key") == F.col("_last"), STANDING).otherwise(LEFT_OUT).alias("stage")
+    copies = digests.join(groups, "_digest").select(kind, block, "key").groupBy("stage", "block").agg(F.collect_list("key").alias("docs"))
     answers = copies.select("stage", F.lit(0).cast("long").alias("bucket"), "block", F.lit(None).cast("binary").alias("repeated"), "docs")
 
     for name in (_name_samples, _name_candidates):

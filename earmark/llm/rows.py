@@ -13,6 +13,9 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text", once: bool = False) -> DataFrame:
     """``docs`` without the rows whose keys are in ``dropped``'s only column; with ``once``, one row of each key stays."""
-    keyed = docs.withColumn("_row_key", row_key(id_col, text_col))
-    kept = keyed.join(dropped.toDF("_row_key"), "_row_key", "leftanti")
-    return (kept.dropDuplicates(["_row_key"]) if once else kept).select(*docs.columns)
+    key = "_row_key"
+    while key in docs.columns:  # a column of the caller's keeps its values
+        key += "_"
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    kept = keyed.join(dropped.toDF(key), key, "leftanti")
+    return (kept.dropDuplicates([key]) if once else kept).select(*docs.columns)

@@ -146,6 +146,20 @@ def test_repeated_passages_to_the_byte(docs, none):
     assert repeated_passages.find_repeats(none).count() == 0
 
 
+def test_a_repeated_or_missing_id_removes_no_unique_text(spark):
+    rng = random.Random(9)
+    copied, unique, shared = ("".join(rng.choices("abcdefgh ", k=600)) for _ in range(3))
+    rows = [(1, copied), (1, unique), (2, copied), (None, shared), (None, shared), (3, "x" + shared)]
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 600, 600), (0, 600, 600), (1, 600, 0), (1, 600, 600), (2, 600, 600), (3, 601, 600)]
+
+
+def test_a_column_named_like_the_row_key_keeps_its_values(spark):
+    rows = [(1, "same", 7), (2, "same", 8), (3, "other", 9)]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string, _row_key long"))
+    assert sorted(map(tuple, kept.collect())) == [(2, "same", 8), (3, "other", 9)]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
 def test_near_copies_by_brute_force(docs, none, words, percent):
     sets = {}
