@@ -34,6 +34,7 @@ from earmark.operators import sessions as S
 from earmark.operators import staging as G
 from earmark.plans import daily as D
 from earmark.plans import landing as LD
+from earmark.plans import publishing as PB
 from earmark.session import fresh_dir, is_dir, shared_dir, use_utc, warehouse_root
 from earmark.sources import loads as L
 from earmark.sources import pages as P
@@ -703,3 +704,27 @@ def track_skip_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each track is cut short by its listener's next play."""
     _start(spark)
     return SK.track_skip_rates(G.stage_plays(tables.play_log(spark, root)))
+
+
+# Jobs that publish several tables
+
+
+def playlist_run(spark: SparkSession, root: str) -> DataFrame:
+    """The playlist job at 2024-04-01 08:00 UTC: load landed playlist pages and publish three tables; their row counts."""
+    _start(spark)
+    return PB.run_playlists(spark, root, fresh_dir(spark, "playlist_run"), RUN_TIME)
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the dashboard's seven tables at once; their rows per listener."""
+    _start(spark)
+    run = fresh_dir(spark, "publish_dashboard")
+    return PB.publish_dashboard(replace_table(enriched(spark, root), f"{run}/enriched_plays"), f"{run}/dashboard")
+
+
+def request_track_features(spark: SparkSession, root: str) -> DataFrame:
+    """Request audio features for every landed track, at most 100 a request, and tell which were answered."""
+    _start(spark)
+    landed = Rq.landed_track_ids(P.play_records(tables.play_pages(spark, root)))
+    requests = replace_table(Rq.feature_request_batches(landed), f"{fresh_dir(spark, 'request_track_features')}/feature_requests")
+    return Rq.answered_requests(requests, P.feature_records(tables.feature_pages(spark, root)))
