@@ -22,6 +22,7 @@ from earmark.operators import graph as GR
 from earmark.operators import history as H
 from earmark.operators import learning as ML
 from earmark.operators import marts as M
+from earmark.operators import matching as MT
 from earmark.operators import neighbours as N
 from earmark.operators import playlists as PL
 from earmark.operators import quality as Q
@@ -728,3 +729,9 @@ def request_track_features(spark: SparkSession, root: str) -> DataFrame:
     landed = Rq.landed_track_ids(P.play_records(tables.play_pages(spark, root)))
     requests = replace_table(Rq.feature_request_batches(landed), f"{fresh_dir(spark, 'request_track_features')}/feature_requests")
     return Rq.answered_requests(requests, P.feature_records(tables.feature_pages(spark, root)))
+
+
+def identify_local_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Which catalogue track each play of a local file most likely is."""
+    _start(spark)
+    return MT.identify_local_plays(G.stage_plays(tables.play_log(spark, root)))
