@@ -129,3 +129,23 @@ def playlist_history(playlists: DataFrame) -> DataFrame:
         [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("item_index").desc()],
     ).select("listener_id", "playlist_id", "owner_id", *PLAYLIST_WATCHED, "snapshot_at")
     return history_from_snapshots(daily, ("listener_id", "playlist_id"), PLAYLIST_WATCHED)
+
+
+def playlist_suggestions(playlists: DataFrame, contents: DataFrame, sessionized: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` tracks that each playlist's listener tends to play together with it but hasn't added.
+
+    A playlist is played in the sessions that hold any of its tracks. A track's
+    score is the number of sessions that it shares with the playlist, divided by the
+    number of sessions in which either is played. Ties go to the smallest track id.
+    """
+    session, playlist = ["listener_id", "session_id"], ["listener_id", "playlist_id"]
+    played = sessionized.where(F.col("track_id").isNotNull()).select(*session, "track_id").distinct().checkpoint()
+    own = playlists.select(*playlist).join(contents.select("playlist_id", "track_id").distinct(), "playlist_id")
+    sessions = own.join(played, ["listener_id", "track_id"]).select(*playlist, "session_id").distinct().checkpoint()
+    shared = sessions.join(played, session).groupBy(*playlist, "track_id").agg(F.count(F.lit(1)).alias("shared_sessions"))
+    of_playlist = sessions.groupBy(*playlist).agg(F.count(F.lit(1)).alias("_of_playlist"))
+    of_track = played.groupBy("listener_id", "track_id").agg(F.count(F.lit(1)).alias("_of_track"))
+    new = shared.join(own, [*playlist, "track_id"], "leftanti").join(of_playlist, playlist).join(of_track, ["listener_id", "track_id"])
+    scored = new.withColumn("score", F.col("shared_sessions") / (F.col("_of_playlist") + F.col("_of_track") - F.col("shared_sessions")))
+    best = F.row_number().over(Window.partitionBy(*playlist).orderBy(F.desc("score"), "track_id"))
+    return scored.withColumn("rank", best).where(F.col("rank") <= n).select(*playlist, "rank", "track_id", "shared_sessions", "score")

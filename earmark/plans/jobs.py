@@ -504,6 +504,13 @@ def playlist_mood_profile(spark: SparkSession, root: str) -> DataFrame:
     return PL.playlist_mood_profile(contents, E.track_moods(G.stage_audio_features(tables.feature_log(spark, root))))
 
 
+def playlist_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten tracks for each playlist that its listener plays together with it but hasn't added."""
+    _start(spark)
+    playlists = PL.latest_playlists(P.playlist_records(tables.playlist_pages(spark, root)))
+    return PL.playlist_suggestions(playlists, PL.latest_playlist_contents(*_playlist_entries(spark, root)), _session_plays(spark, root))
+
+
 # History
 
 SNAPSHOT_TIMES = ("2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", "2024-04-01T00:00:00Z")

@@ -80,7 +80,7 @@ sessionized AS (
       ROWS UNBOUNDED PRECEDING) AS session_id
   FROM (
     SELECT *, CASE
-        WHEN prev_played_at IS NULL THEN 1
+        WHEN seq = 1 THEN 1
         WHEN floor(epoch(played_at) / 60) - floor(epoch(prev_played_at) / 60) > 30 THEN 1
         ELSE 0 END AS is_new_session
     FROM (
