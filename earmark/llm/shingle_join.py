@@ -5,8 +5,11 @@ merged first, so a text copied any number of times takes part once. The rest goe
 in two steps, neither of which can lose a link:
 
 1. Families. A set is split by hash into more parts than two linked sets can
-   differ in, so linked sets have a part in common. Documents that share a part,
-   directly or through others, form a family; most documents have none.
+   differ in, so linked sets have a part in common. They still have one if each
+   set leaves out the parts that most other sets hold, as many as there are parts
+   beyond the largest difference; text that many documents quote so drops out.
+   Documents that share one of the other parts, directly or through others, form
+   a family; most documents have none.
 2. Trees. A family's documents are cut into leaves by size and signature. Leaves,
    and the nodes above them, hold an OR-combined bitmap of shingles and the range
    of set sizes. Pairs of nodes are descended together, and a pair is dropped as
@@ -23,7 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earmark.llm.rows import row_key, without
@@ -37,6 +40,7 @@ LEAF_SHINGLES = 200_000
 FANOUT_BITS = 4
 BITMAP_LONGS = 16
 BROADCAST_PAIRS = 100_000
+PART_BITS = 6
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,23 +81,24 @@ def _parts(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Per document, keys of the parts of its set, for every number of parts that a linked set may use."""
+    """Per document, keys of all parts of its set, for every number of parts that a linked set may use.
+
+    The lowest bits of a key hold the logarithm of that number.
+    """
     n = np.diff(bounds)
-    largest = 100 * n // percent
-    differ = (100 - percent) * (n + largest) // (100 + percent)
-    low, high = _parts(n, percent), _parts(largest, percent)
+    low, high = _parts(n, percent), _parts(100 * n // percent, percent)
     result = []
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        keys = []
+    for a, b, *numbers in zip(bounds, bounds[1:], low.tolist(), high.tolist()):
+        keys = [np.zeros(0, np.uint64)]
         own = shingles[a:b]
-        for parts in {int(low[i]), int(high[i])} if differ[i] else ():
-            part = (own >> np.uint64(65 - parts.bit_length())).astype(np.int64) if parts > 1 else np.zeros(len(own), np.int64)
+        for parts in sorted({*numbers} - {1}):  # a set with one part links to equal sets only
+            bits = parts.bit_length() - 1
+            part = (own >> np.uint64(64 - bits)).astype(np.int64)
             begin = np.flatnonzero(np.diff(part, prepend=-1))
-            filled = mix(np.add.reduceat(own, begin) + mix(part[begin].astype(np.uint64) + np.uint64(parts)))
-            keys.append(filled[: differ[i] + 1])  # one of these is in common: a pair differs in fewer parts
-            if len(begin) <= differ[i]:  # the part in common may be an empty one
-                keys.append(mix(mix(np.setdiff1d(np.arange(parts), part).astype(np.uint64)) + np.uint64(parts)))
-        result.append(np.concatenate(keys) if keys else np.zeros(0, np.uint64))
+            sums = np.zeros(parts, np.uint64)
+            sums[part[begin]] = np.add.reduceat(own, begin)
+            keys.append(mix(sums + mix(np.arange(parts, 2 * parts, dtype=np.uint64))) << np.uint64(PART_BITS) | np.uint64(bits))
+        result.append(np.concatenate(keys))
     return result
 
 
@@ -257,6 +262,22 @@ def _linked_pairs(leaves: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def _related(parts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that lead from every document to all it may link with; ``parts`` holds doc_id, n and part.
+
+    Linked sets have all parts but ``differ`` in common. Of their common parts, take
+    the one that the fewest sets hold: at most ``differ`` parts of either set come
+    before it in that order, so it is never among those left out here.
+    """
+    held = parts.withColumn("_held", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("_held > 1")
+    number = F.col("part").bitwiseAND((1 << PART_BITS) - 1)
+    differ = F.expr(f"{100 - percent} * (n + 100 * n div {percent}) div {100 + percent}")
+    commonest = Window.partitionBy("doc_id", "n", number).orderBy(F.desc("_held"), F.desc("part"))
+    rare = held.withColumn("_place", F.row_number().over(commonest)).where(F.col("_place") > F.pow(F.lit(2), number) - 1 - differ)
+    rare = rare.select("part", F.col("doc_id").alias("a"))
+    return rare.withColumn("b", F.min("a").over(Window.partitionBy("part"))).where("a > b").select("a", "b").distinct()
+
+
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: n_shingles, component_id (smallest doc_id that links lead to) and n_links.
 
@@ -271,10 +292,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("signature").alias("signature")
     )
 
-    texts = summaries.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "leftsemi").select("doc_id", F.explode("parts").alias("part"))
-    shared = texts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where(F.col("b") < F.col("_last")).select("part", "b")
-    related = saved(texts.join(shared, "part").select(F.col("doc_id").alias("a"), "b").distinct(), f"{folder}/related")
-    families = connected_components(related.select(F.col("a").alias("node")).distinct(), related)
+    texts = summaries.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "leftsemi")
+    parts = texts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("parts").alias("part"))
+    related = saved(_related(parts, percent), f"{folder}/related")
+    families = connected_components(related.select(F.explode(F.array("a", "b")).alias("node")).distinct(), related)
     members = families.select(F.col("node").alias("_member"), F.col("label").alias("family")).join(
         distinct.select(F.col("first_id").alias("_member"), F.col("n_shingles").alias("n"), "signature", "copies"), "_member"
     )
