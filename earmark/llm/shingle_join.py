@@ -41,6 +41,7 @@ FANOUT_BITS = 4
 BITMAP_LONGS = 16
 BROADCAST_PAIRS = 100_000
 PART_BITS = 6
+FILTER_ROWS = 1 << 18
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -278,6 +279,19 @@ def _related(parts: DataFrame, percent: int) -> DataFrame:
     return rare.withColumn("b", F.min("a").over(Window.partitionBy("part"))).where("a > b").select("a", "b").distinct()
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id may be in ``ids``: all that are, and few others.
+
+    The ids' hashes are marked in a table of ``FILTER_ROWS`` times 64 bits, small
+    enough to send to every task however many ids there are. It spares most other
+    texts the shuffle of a join; with tens of millions of ids it spares fewer.
+    """
+    hashed = F.xxhash64("doc_id")
+    row, bit = F.pmod(hashed, F.lit(FILTER_ROWS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")
+    marked = ids.groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_bits"))
+    return docs.join(F.broadcast(marked), (row == F.col("_row")) & (F.col("_bits").bitwiseAND(bit) != 0), "leftsemi")
+
+
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: n_shingles, component_id (smallest doc_id that links lead to) and n_links.
 
@@ -300,7 +314,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         distinct.select(F.col("first_id").alias("_member"), F.col("n_shingles").alias("n"), "signature", "copies"), "_member"
     )
     # Texts travel, not their sets, which are larger.
-    in_family = plain.join(saved(members, f"{folder}/members"), F.col("doc_id") == F.col("_member")).drop("_member")
+    members = saved(members, f"{folder}/members")
+    likely = _likely(plain, members.select(F.col("_member").alias("doc_id")))
+    in_family = likely.join(members, F.col("doc_id") == F.col("_member")).drop("_member")
     order = ["family", "n", "signature", "doc_id"]
     leaves = saved(in_family.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_leaves(words), _LEAF_SCHEMA), f"{folder}/leaves")
     side = lambda s: leaves.select(F.col("part").alias(f"{s}_part"), F.col("node").alias(f"{s}_node"), *[F.col(c).alias(f"{s}_{c}") for c in _SETS])

@@ -184,6 +184,14 @@ def test_near_copies_by_brute_force(docs, none, words, percent):
     assert shingle_join.link_documents(none, words, percent).count() == 0
 
 
+def test_filter_before_the_join_keeps_every_member(spark):
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    members = docs.where("doc_id % 40 = 0")
+    kept = {r.doc_id for r in shingle_join._likely(docs, members).collect()}
+    assert kept >= set(range(0, 20_000, 40)) and len(kept) < 600
+    assert shingle_join._likely(docs, members.limit(0)).count() == 0
+
+
 def test_benchmark_passages_are_found(spark, docs, none):
     passage = " ".join(TEXTS[102].split()[40:80])
     changed = passage.split()
