@@ -16,6 +16,14 @@ from earmark.session import shared_dir
 from tests.counting import counted
 
 
+def test_snapshot_reads_statistics_once(spark, tmp_path):
+    schema = "listener_id long, artist_id string, total_plays long, unique_tracks long, total_minutes double"
+    for n, day in ((3, "2024-02-01T00:00:00Z"), (5, "2024-03-01T00:00:00Z")):
+        current, computed = counted(spark.createDataFrame([(1, f"a{i}", n, 1, 1.0) for i in range(n)], schema))
+        assert H.snapshot(spark, str(tmp_path / "history"), current, day).count() == {3: 3, 5: 8}[n]
+        assert computed.value == n
+
+
 def test_latest_load_at_any_time_equals_staging_what_was_loaded_by_then(spark):
     times = ["2024-01-01", "2024-01-02", "2024-01-03", None]
     rows = [(k, t, b, r) for k, (t, b, r) in itertools.product(("x", None), itertools.product(times, ("b1", "b2"), ("r1", "r2")))]
