@@ -16,6 +16,14 @@ from earmark.session import shared_dir
 from tests.counting import counted
 
 
+def test_taste_clusters_read_plays_once(spark):
+    shared_dir(spark)
+    rows = [(i % 20, *[(i * k % 17) / 17 for k in range(1, 7)], MOODS[i % len(MOODS)]) for i in range(200)]
+    plays, computed = counted(spark.createDataFrame(rows, ["listener_id", *ML.PROFILE_COLUMNS, "mood"]))
+    assert ML.listener_taste_clusters(plays, k=3).count() == 20
+    assert computed.value == 200
+
+
 def test_snapshot_reads_statistics_once(spark, tmp_path):
     schema = "listener_id long, artist_id string, total_plays long, unique_tracks long, total_minutes double"
     for n, day in ((3, "2024-02-01T00:00:00Z"), (5, "2024-03-01T00:00:00Z")):
