@@ -62,6 +62,7 @@ def stage_readable(play_log: DataFrame, feature_log: DataFrame, root: str) -> Da
     counts = []
     for source, rows in checked.items():
         name, staged = stage[source]
+        rows = replace_table(rows, f"{root}/checked/{source}")  # the check is the costliest step: done once
         replace_table(rows.where(F.col("reason").isNotNull()), f"{root}/quarantine/{source}")
         replace_table(staged(rows.where(F.col("reason").isNull()).drop("reason")), f"{root}/staging/{name}")
         accepted = F.count_if(F.col("reason").isNull()).alias("accepted")

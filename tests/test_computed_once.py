@@ -42,3 +42,13 @@ def test_latest_load_at_any_time_equals_staging_what_was_loaded_by_then(spark):
         cutoff = utc_instant(f"{day}T00:00:00Z")
         expected = G.latest_per_key(loads.where(F.col("loaded_at") <= cutoff), ("track_id",), G.latest_load()).select("track_id", "value")
         assert sorted(G.latest_as_of(marked, cutoff).select("track_id", "value").collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_quarantine_checks_records_once(spark, tmp_path):
+    # Made-up records, one of them deliberately cut short.
+    plays = [(1, '{"played_at": "2024-01-01T10:00:00Z", "track_id": "t%d"}' % i, "b") for i in range(9)] + [(1, '{"played_at": "2024-', "b")]
+    play_log, computed = counted(spark.createDataFrame(plays, "listener_id long, raw_data string, batch_id string").withColumn("loaded_at", utc_instant("2024-01-02T00:00:00Z")))
+    feature_log = play_log.drop("listener_id").where("false")
+    found = stage_readable(play_log, feature_log, str(tmp_path)).collect()
+    assert [(r["accepted"], r["quarantined"]) for r in found] == [(9, 1)]
+    assert computed.value <= 20  # once for each log
