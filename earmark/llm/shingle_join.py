@@ -9,7 +9,8 @@ in two steps, neither of which can lose a link:
    set leaves out the parts that most other sets hold, as many as there are parts
    beyond the largest difference; text that many documents quote so drops out.
    Documents that share one of the other parts, directly or through others, form
-   a family; most documents have none.
+   a family; most documents have none. A family too large for one comparison is
+   split again in the same way, now with every shingle as a part of its own.
 2. Trees. A family's documents are cut into leaves by size and signature. Leaves,
    and the nodes above them, hold an OR-combined bitmap of shingles and the range
    of set sizes. Pairs of nodes are descended together, and a pair is dropped as
@@ -103,25 +104,39 @@ def _part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list[n
     return result
 
 
-def _summaries(words: int, percent: int):
+def _summaries(words: int):
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             shingles, bounds = shingle_sets(data, offsets, words)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-            keys = _part_keys(shingles, bounds, percent)
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             least = np.append(shingles, np.uint64(0))[bounds[:-1]] >> np.uint64(1)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
-                    pa.array(least.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
+                    pa.array(least.view(np.int64)),
                 ],
-                ["doc_id", "n_shingles", "set_key", "signature", "parts"],
+                ["doc_id", "n_shingles", "set_key", "signature"],
             )
 
     return summarise
 
 
+def _parts_of(texts: DataFrame, words: int, percent: int | None = None) -> DataFrame:
+    """The parts of every document's set, as doc_id, n (the set's size) and part; without ``percent``, each shingle is one."""
+
+    def list_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches):
+            keys, ends = shingle_sets(data, offsets, words)
+            sizes = np.diff(ends)
+            if percent is not None:
+                parts = _part_keys(keys, ends, percent)
+                keys, ends = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+            listed = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), listed], ["doc_id", "n", "parts"])
+
+    return texts.mapInArrow(list_parts, "doc_id long, n long, parts array<long>").select("doc_id", "n", F.explode("parts").alias("part"))
+
+
 _BITS = [f"b{k}" for k in range(BITMAP_LONGS)]
 _SETS = ["docs", "copies", "sizes", "names", "steps"]
 _LEAF_SCHEMA = ", ".join(
@@ -263,22 +278,40 @@ def _linked_pairs(leaves: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
-def _related(parts: DataFrame, percent: int) -> DataFrame:
+def _related(parts: DataFrame, level: Column, spare: Column) -> DataFrame:
     """Links (a, b) that lead from every document to all it may link with; ``parts`` holds doc_id, n and part.
 
-    Linked sets have all parts but ``differ`` in common. Of their common parts, take
-    the one that the fewest sets hold: at most ``differ`` parts of either set come
-    before it in that order, so it is never among those left out here.
+    Linked sets have more than ``spare`` parts of a ``level`` in common. Of these, take
+    the one that the fewest sets hold: at least ``spare`` others come before it when
+    the commonest are first, in either set, so it is never among those left out here.
     """
     held = parts.withColumn("_held", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("_held > 1")
-    number = F.col("part").bitwiseAND((1 << PART_BITS) - 1)
-    differ = F.expr(f"{100 - percent} * (n + 100 * n div {percent}) div {100 + percent}")
-    commonest = Window.partitionBy("doc_id", "n", number).orderBy(F.desc("_held"), F.desc("part"))
-    rare = held.withColumn("_place", F.row_number().over(commonest)).where(F.col("_place") > F.pow(F.lit(2), number) - 1 - differ)
+    commonest = Window.partitionBy("doc_id", "n", level).orderBy(F.desc("_held"), F.desc("part"))
+    rare = held.withColumn("_place", F.row_number().over(commonest)).where(F.col("_place") > spare)
     rare = rare.select("part", F.col("doc_id").alias("a"))
     return rare.withColumn("b", F.min("a").over(Window.partitionBy("part"))).where("a > b").select("a", "b").distinct()
 
 
+def _families(related: DataFrame) -> DataFrame:
+    """The family of every document (``_member``) in ``related``."""
+    nodes = related.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return connected_components(nodes, related).select(F.col("node").alias("_member"), F.col("label").alias("family"))
+
+
+def split_families(plain: DataFrame, members: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """``members`` with families of more than ``LEAF_DOCS`` documents split, and without those that can't link.
+
+    Linked sets share ``percent`` of either one's shingles. So they also share one of
+    the rarest, as many as a set may have beyond that share. Few documents that only
+    quote the same passages do.
+    """
+    large = members.groupBy("family").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LEAF_DOCS).select("family")
+    inside = saved(members.join(large, "family", "leftsemi"), f"{folder}/large")
+    shingles = _parts_of(_likely(plain, inside.select(F.col("_member").alias("doc_id"))), words)
+    related = saved(_related(shingles, F.lit(0), F.expr(f"({percent} * n + 99) div 100 - 1")), f"{folder}/close")
+    return members.join(large, "family", "leftanti").unionByName(inside.drop("family").join(_families(related), "_member"))
+
+
 def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id may be in ``ids``: all that are, and few others.
 
@@ -301,20 +334,23 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     folder = fresh_dir(docs.sparkSession, "shingle-join")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = saved(plain.mapInArrow(_summaries(words, percent), "doc_id long, n_shingles long, set_key long, signature long, parts array<long>"), f"{folder}/summaries")
+    summaries = saved(plain.mapInArrow(_summaries(words), "doc_id long, n_shingles long, set_key long, signature long"), f"{folder}/summaries")
     distinct = summaries.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("signature").alias("signature")
     )
 
-    texts = summaries.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "leftsemi")
-    parts = texts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("parts").alias("part"))
-    related = saved(_related(parts, percent), f"{folder}/related")
-    families = connected_components(related.select(F.explode(F.array("a", "b")).alias("node")).distinct(), related)
-    members = families.select(F.col("node").alias("_member"), F.col("label").alias("family")).join(
+    # Usually few sets are repeated. Their ids then go to every task, and no text has to travel.
+    firsts = distinct.select(F.col("first_id").alias("doc_id"))
+    repeated = saved(summaries.select("doc_id").join(firsts, "doc_id", "leftanti"), f"{folder}/repeated")
+    parts = _parts_of(plain.where(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "leftanti"), words, percent)
+    number = F.col("part").bitwiseAND((1 << PART_BITS) - 1)
+    differ = F.expr(f"{100 - percent} * (n + 100 * n div {percent}) div {100 + percent}")
+    related = saved(_related(parts, number, F.pow(F.lit(2), number) - 1 - differ), f"{folder}/related")
+    members = _families(related).join(
         distinct.select(F.col("first_id").alias("_member"), F.col("n_shingles").alias("n"), "signature", "copies"), "_member"
     )
+    members = saved(split_families(plain, saved(members, f"{folder}/families"), words, percent, folder), f"{folder}/members")
     # Texts travel, not their sets, which are larger.
-    members = saved(members, f"{folder}/members")
     likely = _likely(plain, members.select(F.col("_member").alias("doc_id")))
     in_family = likely.join(members, F.col("doc_id") == F.col("_member")).drop("_member")
     order = ["family", "n", "signature", "doc_id"]
@@ -335,7 +371,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = distinct.join(components, F.col("first_id") == F.col("node"), "left").select(
         "n_shingles", "set_key", F.coalesce("label", "first_id").alias("_component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links")
     )
-    return summaries.drop("parts", "signature").join(classes, ["n_shingles", "set_key"], "left").select(
+    return summaries.drop("signature").join(classes, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"), F.coalesce("_links", F.lit(0)).alias("n_links")
     )
 
@@ -347,7 +383,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     members = linked.distinct().join(ids, "_key").withColumn("_rank", F.struct(F.col("_id").isNull(), "_id", "_key"))
     first = members.groupBy("component_id").agg(F.min("_rank").alias("_first"))
     others = members.join(first, "component_id").where(F.col("_key") != F.col("_first._key")).select("_key")
-    return without(docs, others, once=True)
+    return without(docs, saved(others, f"{fresh_dir(docs.sparkSession, 'near-copies')}/others"), once=True)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

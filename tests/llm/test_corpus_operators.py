@@ -184,6 +184,21 @@ def test_near_copies_by_brute_force(docs, none, words, percent):
     assert shingle_join.link_documents(none, words, percent).count() == 0
 
 
+def test_large_families_keep_only_documents_that_may_link(spark, docs, monkeypatch, tmp_path):
+    quoted = " ".join(TEXTS[102].split()[:90])
+    texts = [f"{quoted} {' '.join(f'own{i}x{k}' for k in range(70))}" for i in range(shingle_join.LEAF_DOCS + 1)]
+    texts.append(f"{texts[5]} end")
+    plain = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = plain.select(F.col("doc_id").alias("_member"), F.lit(0).cast("long").alias("family"))
+    small = spark.createDataFrame([(900, 7), (901, 7)], members.schema)
+    kept = shingle_join.split_families(plain, members.union(small), 5, 80, str(tmp_path)).collect()
+    assert sorted((r._member, r.family) for r in kept) == [(5, 5), (len(texts) - 1, 5), (900, 7), (901, 7)]
+
+    whole = sorted(shingle_join.link_documents(docs).collect())
+    monkeypatch.setattr(shingle_join, "LEAF_DOCS", 3)  # every family is split
+    assert sorted(shingle_join.link_documents(docs).collect()) == whole
+
+
 def test_filter_before_the_join_keeps_every_member(spark):
     docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
     members = docs.where("doc_id % 40 = 0")
