@@ -8,7 +8,10 @@ partial aggregation) and joining back, not by a window over each playlist.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.operators.history import history_from_snapshots
@@ -131,21 +134,89 @@ def playlist_history(playlists: DataFrame) -> DataFrame:
     return history_from_snapshots(daily, ("listener_id", "playlist_id"), PLAYLIST_WATCHED)
 
 
+# How many of a listener's playlists and tracks one task compares with each other, and numbers that it holds in a table.
+PLAYLISTS_AT_ONCE, TRACKS_AT_ONCE, CELLS = 512, 32_768, 1 << 22
+SUGGESTED = pa.schema(
+    {"listener_id": pa.int64(), "playlist_id": pa.string(), "track_id": pa.string(), "shared_sessions": pa.int64(), "score": pa.float64()}
+)
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """The row of each list element, and the elements."""
+    lists = lists.combine_chunks()
+    return np.asarray(pc.list_parent_indices(lists)), pc.list_flatten(lists)
+
+
+def _best_together(playlists: pa.Table, tracks: pa.Table, n: int) -> pa.Table:
+    """The ``n`` best of ``tracks`` for each of one listener's ``playlists``."""
+    tracks = tracks.sort_by("track_id")
+    row, played = _flat(playlists["sessions"])
+    sessions, column = np.unique(np.asarray(played), return_inverse=True)
+    in_session = np.zeros((playlists.num_rows, len(sessions)), "f4")
+    in_session[row, column] = 1
+    of_playlist, of_track = (np.asarray(pc.list_value_length(t["sessions"])).astype("f8") for t in (playlists, tracks))
+    owner, owned = _flat(playlists["own"])
+    owned = np.asarray(pc.fill_null(pc.index_in(owned, value_set=tracks["track_id"].combine_chunks()), -1))
+    track, played = _flat(tracks["sessions"])
+    played = np.asarray(played)
+    column = np.minimum(np.searchsorted(sessions, played), len(sessions) - 1)
+    track, column = track[sessions[column] == played], column[sessions[column] == played]
+    step, found = max(1, CELLS // max(in_session.shape)), []
+    for start in range(0, tracks.num_rows, step):
+        end = min(start + step, tracks.num_rows)
+        block = np.zeros((end - start, len(sessions)), "f4")
+        inside = slice(*np.searchsorted(track, (start, end)))
+        block[track[inside] - start, column[inside]] = 1
+        shared = (in_session @ block.T).astype("f8")
+        mine = (owned >= start) & (owned < end)
+        shared[owner[mine], owned[mine] - start] = 0
+        score = shared / (of_playlist[:, None] + of_track[None, start:end] - shared)
+        k = min(n, end - start)
+        least = np.partition(score, -k, axis=1)[:, -k, None]
+        above, level = score > least, score == least
+        best = above | (level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+        p, t = np.nonzero(best & (shared > 0))
+        found.append((p, t + start, shared[p, t], score[p, t]))
+    p, t, shared, score = (np.concatenate(part) for part in zip(*found))
+    columns = [playlists["listener_id"].take(p), playlists["playlist_id"].take(p), tracks["track_id"].take(t), shared.astype("i8"), score]
+    return pa.table(columns, names=["listener_id", "playlist_id", "track_id", "shared_sessions", "score"])
+
+
 def playlist_suggestions(playlists: DataFrame, contents: DataFrame, sessionized: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` tracks that each playlist's listener tends to play together with it but hasn't added.
 
     A playlist is played in the sessions that hold any of its tracks. A track's
     score is the number of sessions that it shares with the playlist, divided by the
     number of sessions in which either is played. Ties go to the smallest track id.
+
+    A listener can have many playlists and very many tracks. Blocks of both are
+    compared within tasks, which pass on only the best tracks of each playlist.
     """
-    session, playlist = ["listener_id", "session_id"], ["listener_id", "playlist_id"]
-    played = sessionized.where(F.col("track_id").isNotNull()).select(*session, "track_id").distinct().checkpoint()
+    playlist, blocks = ["listener_id", "playlist_id"], ["listener_id", "_p", "_t"]
     own = playlists.select(*playlist).join(contents.select("playlist_id", "track_id").distinct(), "playlist_id")
-    sessions = own.join(played, ["listener_id", "track_id"]).select(*playlist, "session_id").distinct().checkpoint()
-    shared = sessions.join(played, session).groupBy(*playlist, "track_id").agg(F.count(F.lit(1)).alias("shared_sessions"))
-    of_playlist = sessions.groupBy(*playlist).agg(F.count(F.lit(1)).alias("_of_playlist"))
-    of_track = played.groupBy("listener_id", "track_id").agg(F.count(F.lit(1)).alias("_of_track"))
-    new = shared.join(own, [*playlist, "track_id"], "leftanti").join(of_playlist, playlist).join(of_track, ["listener_id", "track_id"])
-    scored = new.withColumn("score", F.col("shared_sessions") / (F.col("_of_playlist") + F.col("_of_track") - F.col("shared_sessions")))
-    best = F.row_number().over(Window.partitionBy(*playlist).orderBy(F.desc("score"), "track_id"))
-    return scored.withColumn("rank", best).where(F.col("rank") <= n).select(*playlist, "rank", "track_id", "shared_sessions", "score")
+    played = sessionized.where(F.col("track_id").isNotNull()).join(playlists.select("listener_id").distinct(), "listener_id", "left_semi")
+    tracks = played.groupBy("listener_id", "track_id").agg(F.collect_set("session_id").alias("sessions")).checkpoint()
+    known = own.join(tracks, ["listener_id", "track_id"]).select(*playlist, "track_id", F.explode("sessions").alias("session_id"))
+    known = known.groupBy(*playlist).agg(F.collect_set("session_id").alias("sessions"), F.collect_set("track_id").alias("own")).checkpoint()
+    parts = known.groupBy("listener_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(PLAYLISTS_AT_ONCE)).alias("_np"))
+    parts = parts.join(tracks.groupBy("listener_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(TRACKS_AT_ONCE)).alias("_nt")), "listener_id").checkpoint()
+
+    def block(item: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - F.lit(1)))
+
+    left = known.join(parts, "listener_id").select(*playlist, "sessions", "own", block("playlist_id", "_np").alias("_p"), every("_nt").alias("_t"))
+    right = tracks.join(parts, "listener_id").select("listener_id", "track_id", "sessions", block("track_id", "_nt").alias("_t"), every("_np").alias("_p"))
+
+    def best(some_playlists: pa.Table, some_tracks: pa.Table) -> pa.Table:
+        if not some_playlists.num_rows or not some_tracks.num_rows:
+            return SUGGESTED.empty_table()
+        return _best_together(some_playlists, some_tracks, n).cast(SUGGESTED)
+
+    scored = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInArrow(
+        best, "listener_id long, playlist_id string, track_id string, shared_sessions long, score double"
+    )
+    place = F.row_number().over(Window.partitionBy(*playlist).orderBy(F.desc("score"), "track_id"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= n).select(*playlist, "rank", "track_id", "shared_sessions", "score")
