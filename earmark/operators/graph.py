@@ -2,7 +2,7 @@
 PageRank, and communities of artists played together.
 
 Iterative algorithms run as a loop of DataFrame joins and aggregations;
-every few iterations the state is checkpointed to the shared checkpoint
+the state of each iteration is checkpointed to the shared checkpoint
 folder so that lineage (and recomputation after a lost executor) stays
 short. Nothing is collected to the driver except convergence scalars.
 """
@@ -15,8 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earmark.operators.requests import global_index
+
 DAMPING = 0.85
-CHECKPOINT_EVERY = 5
 # Largest number of a group's members paired within one task.
 CHUNK = 512
 # Artists of a session, those with the most sessions, to which links are counted first.
@@ -46,32 +47,37 @@ def pagerank(
     """Weighted PageRank of the graph ``edges`` (self-loops kept), ranks summing to 1.
 
     rank(v) = (1 - d) / V + d * (sum over u -> v of rank(u) w(u, v) / out(u)
-    + mass of nodes without out-edges / V). Power iteration; every few
-    iterations the ranks are checkpointed; the loop stops once no rank moved
+    + mass of nodes without out-edges / V). Power iteration; the ranks of every
+    iteration are checkpointed; the loop stops once no rank moved
     by more than ``rel_tol`` of itself in the last iteration, which leaves
     the result within about ``rel_tol * d / (1 - d)`` of the fixed point.
     """
     spark = edges.sparkSession
-    e = edges.groupBy(src, dst).agg(F.sum(weight).cast("double").alias("_w"))
+    e = edges.groupBy(src, dst).agg(F.sum(weight).cast("double").alias("_w")).checkpoint()
     out = e.groupBy(src).agg(F.sum("_w").alias("_out"))
-    norm = e.join(out, src).select(F.col(src).alias("u"), F.col(dst).alias("v"), (F.col("_w") / F.col("_out")).alias("p"))
     nodes = e.select(F.col(src).alias("node")).union(e.select(F.col(dst).alias("node"))).distinct()
-    nodes = nodes.join(out.withColumnRenamed(src, "node"), "node", "left").select("node", F.col("_out").isNotNull().alias("has_out"))
-    nodes = nodes.checkpoint()
-    norm = norm.checkpoint()
+    nodes = nodes.join(out.withColumnRenamed(src, "node"), "node", "left")
+    # Numbers are shorter than most ids, and every iteration sends one along each edge.
+    nodes = global_index(nodes, "_id").checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], f"{src} string, rank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    previous = None
-    for i in range(max_iter):
+    starts = nodes.select(F.col("node").alias(src), F.col("_id").alias("u"), "_out")
+    ends = nodes.select(F.col("node").alias(dst), F.col("_id").alias("v"))
+    norm = e.join(starts, src).join(ends, dst).select("u", "v", (F.col("_w") / F.col("_out")).alias("p")).checkpoint()
+    # The edges stay where their start is, so that an iteration moves only ranks and what flows to each
+    # node. The joins are merges: a broadcast would send all ranks through the driver in every iteration.
+    norm = norm.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "u").sortWithinPartitions("u")
+    norm = norm.persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = nodes.select(F.col("_id").alias("node"), F.col("_out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))
+    for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = norm.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(F.col("v").alias("node")).agg(
+        contrib = norm.join(ranks.select(F.col("node").alias("u"), "rank").hint("merge"), "u").groupBy(F.col("v").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
         new = (
             ranks.select("node", "has_out", F.col("rank").alias("_old"))
-            .join(contrib, "node", "left")
+            .join(contrib.hint("merge"), "node", "left")
             .select(
                 "node",
                 "has_out",
@@ -79,17 +85,15 @@ def pagerank(
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
             )
         )
-        # Each iteration is kept (memory, then disk) so the next one and the
-        # convergence test read it instead of recomputing; every few
-        # iterations a reliable checkpoint cuts the lineage.
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        # The next iteration and the convergence test both read this one. Without its
+        # lineage, tasks stay small and report no metrics of earlier iterations to the driver.
+        new = new.checkpoint()
         moved = new.where(F.abs(F.col("rank") - F.col("_old")) > F.lit(rel_tol) * F.col("rank")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
         ranks = new.drop("_old")
         if moved == 0:
-            return ranks.select(F.col("node").alias(src), "rank")
+            named = nodes.select(F.col("node").alias(src), F.col("_id").alias("node")).join(ranks.hint("merge"), "node").select(src, "rank").checkpoint()
+            norm.unpersist()
+            return named
     raise RuntimeError(f"ranks still move by more than {rel_tol} of themselves after {max_iter} iterations")
 
 
