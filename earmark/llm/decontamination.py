@@ -37,6 +37,8 @@ COPIED = 0.8
 PARAPHRASED = 0.6
 # A window is looked at if it holds so many of a passage's rare words; more of them must then count as rare.
 RARE_WORDS = 4
+# Products with the subspace are added up in slices of so many terms.
+SLICE_TERMS = 1_024
 _SEEN_BITS = 22
 _ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
@@ -192,31 +194,44 @@ def _document_frequencies(docs: DataFrame, passages: list[Passage], seen: np.nda
 def _decompose(spark: SparkSession, passages: list[Passage], weights: np.ndarray, rank: int, rounds: int = 3) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix, by randomised subspace iteration.
 
-    Tasks hold the matrix's rows and return their part of the product with the
-    current subspace, whose size depends on neither passages nor documents.
+    Tasks hold the matrix's rows and add up their products with the current subspace.
+    Only terms that occur in passages travel, once each way in a round.
     """
-    rows = spark.createDataFrame(
-        [(_hashed(_terms(p.words, np.zeros(len(p.words), int))[0]).tolist(),) for p in passages], "terms array<long>"
-    ).repartition(4)
+    own = [np.unique(_hashed(_terms(p.words, np.zeros(len(p.words), int))[0])) for p in passages]
+    used = np.unique(np.concatenate(own))
+    rows = spark.createDataFrame([(np.searchsorted(used, terms).tolist(),) for terms in own], "terms array<long>").repartition(4)
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((1 << TERM_BITS, rank)).astype(np.float32))[0]
+    for _ in range(rounds):
+        parts = rows.mapInArrow(_products(basis[used], weights[used]), "slice int, part binary")
+        total = 1e-6 * basis
+        for piece in parts.groupBy("slice").applyInArrow(_added, "slice int, part binary").collect():  # one row of numbers per term
+            at = used[piece["slice"] * SLICE_TERMS :][:SLICE_TERMS]
+            total[at] += np.frombuffer(piece["part"], np.float32).reshape(len(at), rank)
+        basis = np.linalg.qr(total)[0]
+    return basis
 
-    def product(basis: np.ndarray):
-        def part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for terms in batch.column("terms"):
-                    own = np.unique(terms.values.to_numpy())
-                    values = weights[own] / np.linalg.norm(weights[own])
-                    total[own] += values[:, None] * (values @ basis[own])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-        return part
+def _products(basis: np.ndarray, weights: np.ndarray):
+    """The product of some of the matrix's rows with the subspace and back, in slices of terms."""
 
-    for _ in range(rounds):
-        parts = rows.mapInArrow(product(basis), "part binary").toPandas()["part"]
-        total = reduce(np.add, (np.frombuffer(p, np.float32).reshape(basis.shape) for p in parts))
-        basis = np.linalg.qr(total + 1e-6 * basis)[0].astype(np.float32)
-    return basis
+    def part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(basis)
+        for batch in batches:
+            for terms in batch.column("terms"):
+                own = terms.values.to_numpy()
+                values = weights[own] / np.linalg.norm(weights[own])
+                total[own] += values[:, None] * (values @ basis[own])
+        for number, first in enumerate(range(0, len(total), SLICE_TERMS)):
+            piece = total[first : first + SLICE_TERMS].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([piece], pa.binary())], ["slice", "part"])
+
+    return part
+
+
+def _added(pieces: pa.Table) -> pa.Table:
+    """The sum of one slice's parts."""
+    total = reduce(np.add, (np.frombuffer(piece.as_py(), np.float32) for piece in pieces.column("part")))
+    return pa.table({"slice": pieces.column("slice")[:1], "part": pa.array([total.tobytes()], pa.binary())})
 
 
 def build_index(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> LatentIndex | None:

@@ -218,6 +218,27 @@ def test_benchmark_passages_are_found(spark, docs, none):
     assert {r.doc_id for r in decontamination.drop_leaks(held, benchmark).collect()} == {3, 4}
 
 
+def test_only_terms_of_passages_are_collected(spark, monkeypatch):
+    passages = spark.createDataFrame([(7, " ".join(TEXTS[102].split()[40:80]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, TEXTS[102])], "doc_id long, text string")
+    sizes, frames = [], type(docs)
+
+    def watched(collect):
+        def counted(frame):
+            rows = collect(frame)
+            values = rows.to_numpy().ravel() if hasattr(rows, "to_numpy") else [value for row in rows for value in row]
+            sizes.extend(len(value) for value in values if isinstance(value, (bytes, bytearray)))
+            return rows
+
+        return counted
+
+    monkeypatch.setattr(frames, "collect", watched(frames.collect))
+    monkeypatch.setattr(frames, "toPandas", watched(frames.toPandas))
+    index = decontamination.build_index(docs, passages)
+    assert sum(sizes) <= 3 * 39 * 4 * decontamination.RANK  # three rounds, 39 pairs of words
+    assert index.similar(index.vectors)[0, 0] >= 1
+
+
 @pytest.mark.parametrize("replaced", [8, 12, 16])
 def test_paraphrases_with_scattered_changes_are_found(spark, replaced):
     words = TEXTS[102].split()[100:140]
