@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from earmark.operators import learning as ML
 from earmark.plans import jobs
+from earmark.session import shared_dir
 from tests.conftest import data_root
+from tests.counting import counted
 
 
 def test_mood_model_beats_the_majority_guess(spark):
@@ -62,3 +65,38 @@ def test_recommendations_recall_held_out_plays_better_than_chance(spark, sf001):
         .first()[0]
     )
     assert hits > expected
+
+
+def test_recommendations_are_the_best_of_all_unplayed_tracks(spark, monkeypatch):
+    shared_dir(spark)
+    draw = np.random.default_rng(3)
+    rows = sorted({(int(u), f"t{t}") for u, t in zip(draw.integers(0, 60, 4_000), draw.zipf(1.3, 4_000) % 700)})
+    plays, computed = counted(spark.createDataFrame(rows, "listener_id long, track_id string"))
+    seen, fit = [], ML.ALS.fit
+
+    def watched(als, ratings):
+        seen.extend([ratings, fit(als, ratings)])
+        return seen[-1]
+
+    monkeypatch.setattr(ML.ALS, "fit", watched)
+    got = {}
+    for r in ML.track_recommendations(plays).orderBy("listener_id", "rank").collect():
+        assert (r["listener_id"], r["track_id"]) not in rows
+        got.setdefault(r["listener_id"], []).append(r["score"])
+    assert computed.value == len(rows)
+    ratings, model = seen
+    listeners, tracks = (np.array([r["features"] for r in f.orderBy("id").collect()]) for f in (model.userFactors, model.itemFactors))
+    scores = listeners @ tracks.T
+    scores[tuple(zip(*[(r["user"], r["item"]) for r in ratings.collect()]))] = -np.inf
+    np.testing.assert_allclose(sorted(got.values()), sorted(np.sort(scores)[:, :-11:-1].tolist()), atol=1e-5)
+
+
+def test_equal_scores_go_to_the_smallest_track_number():
+    draw = np.random.default_rng(5)
+    listeners, tracks = (draw.integers(-2, 3, (size, 3)).astype("f4") for size in (50, 900))
+    numbers, played = draw.permutation(2_000)[:900], np.stack([draw.integers(0, 50, 400), draw.integers(0, 900, 400)])
+    scores = listeners @ tracks.T
+    scores[tuple(played)] = -np.inf
+    row, track, score = ML.best_unplayed(listeners, tracks, numbers, played, 10)
+    expected = {(u, numbers[t], scores[u, t]) for u in range(50) for t in np.lexsort((numbers, -scores[u]))[:10]}
+    assert len(row) == 500 and set(zip(row, track, score)) == expected
