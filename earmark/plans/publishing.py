@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,15 @@ def run_playlists(spark: SparkSession, landing_root: str, warehouse: str, run_ti
 COUNTS = "row_counts"
 
 
-def dashboard_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """Everything the dashboard shows, by table name, from one table of enriched plays."""
-    timeline = R.listening_timeline(M.fct_daily_listening(enriched))
+def dashboard_tables(enriched: DataFrame, publish: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> dict[str, DataFrame]:
+    """Everything the dashboard shows, by table name, from one table of enriched plays.
+
+    Each table goes through ``publish``; what that returns for the timeline is read for its means.
+    """
+    timeline = publish(R.listening_timeline(M.fct_daily_listening(enriched)), "listening_timeline")
     artists, tracks = M.dim_artists(enriched), M.dim_tracks(enriched)
     named = R.artist_audio_profile(artists).where(F.col("artist_name").isNotNull())
-    return {
-        "listening_timeline": timeline,
+    others = {
         "timeline_kpis": R.timeline_kpis(timeline),
         "top_artists": R.top_artists(artists),
         "top_tracks": R.top_tracks(tracks),
@@ -68,6 +71,7 @@ def dashboard_tables(enriched: DataFrame) -> dict[str, DataFrame]:
         "recent_sessions": R.recent_sessions(S.fct_listening_sessions(enriched)),
         "artist_picker": latest_per_key(named, ["listener_id", "artist_name"], [F.asc("rank")]),
     }
+    return {"listening_timeline": timeline} | {name: publish(df, name) for name, df in others.items()}
 
 
 def publish_dashboard(enriched: DataFrame, root: str) -> DataFrame:
@@ -79,7 +83,7 @@ def publish_dashboard(enriched: DataFrame, root: str) -> DataFrame:
     """
     spark = enriched.sparkSession
     version = f"{root}/v={1 + max((int(d[2:]) for d in list_dirs(spark, root) if d.startswith('v=')), default=0)}"
-    written = {name: materialize(df, name, "table", version) for name, df in dashboard_tables(enriched).items()}
+    written = dashboard_tables(enriched, lambda df, name: materialize(df, name, "table", version))
     rows = [df.groupBy("listener_id").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "listener_id", "row_count") for name, df in written.items()]
     return materialize(reduce(DataFrame.unionByName, rows), COUNTS, "table", version)
 

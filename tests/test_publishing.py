@@ -53,6 +53,18 @@ def test_dashboard_switches_all_tables_at_once(spark, sf0001):
     assert pick_artist(spark, root, profile["listener_id"], profile["artist_name"]).first().asDict() == profile.asDict()
 
 
+def test_timeline_means_are_taken_from_the_published_timeline(spark, sf0001):
+    root, read = fresh_dir(spark, "test-dashboard"), []
+
+    def publish(df, name):
+        if name == "timeline_kpis":
+            read.extend(df.inputFiles())
+        return materialize(df, name, "table", root) if name == "listening_timeline" else df
+
+    dashboard_tables(jobs.enriched(spark, sf0001), publish)
+    assert read and all("/listening_timeline/" in file for file in read)
+
+
 def test_every_landed_track_is_requested_once(spark, sf001):
     found = jobs.request_track_features(spark, sf001).collect()
     landed = {r["track_id"] for r in P.play_records(tables.play_pages(spark, sf001)).collect()} - {None, ""}
